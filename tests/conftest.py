@@ -59,8 +59,9 @@ def duck_rows(sql: str, root: str):
     for name in os.listdir(root):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{root}/{name}')")
-    df = con.execute(sql).fetchdf()
-    return df
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -86,7 +87,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        return v.isoformat().removesuffix("T00:00:00")
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
@@ -103,17 +104,17 @@ def _norm(v):
     return v
 
 
-def normalized(pdf, columns):
-    rows = [tuple(_norm(r[c]) for c in columns) for _, r in pdf.iterrows()]
-    return sorted(rows, key=repr)
+def normalized(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-def assert_same_rows(spark_df, duck_df):
+def assert_same_rows(spark_df, duck_result):
     """Order-insensitive equality of a Spark result and a DuckDB result."""
     cols = spark_df.columns
-    assert list(duck_df.columns) == cols, (list(duck_df.columns), cols)
-    left = normalized(spark_df.toPandas(), cols)
-    right = normalized(duck_df, cols)
+    names, duck_rows_ = duck_result
+    assert list(names) == cols, (list(names), cols)
+    left = normalized(tuple(r) for r in spark_df.collect())
+    right = normalized(duck_rows_)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
         assert a == b, (a, b)
