@@ -96,6 +96,12 @@ def cv_summary(model: CrossValidatorModel) -> list[tuple[int, float, bool]]:
     return out
 
 
+def vector_to_array_col(col: str) -> Column:
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array(F.col(col))
+
+
 def best_model(model) -> LogisticRegressionModel:
     return model.bestModel if isinstance(model, CrossValidatorModel) else model
 

@@ -106,17 +106,6 @@ def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
 
 
-def observed_counts(df: DataFrame, name: str, **metrics: Column):
-    """Attach named metrics to a DataFrame; read them after its first action.
-
-    Returns ``(df, observation)``; ``observation.get`` blocks until the job ran.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs
-
-
 NULL_PROFILE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privlake.functions import text as tx
@@ -43,18 +43,15 @@ def _log_counts(job: str, counts: dict) -> dict:
 def reviews_to_processed(spark: SparkSession, landed: DataFrame, out_path: str) -> tuple[DataFrame, dict]:
     """Drop incomplete rows, keep the latest delivery per review_id, clean the
     text, add ``landed_date`` and write Parquet partitioned by it."""
-    seen = Observation("reviews_in")
-    landed = landed.observe(seen, F.count(F.lit(1)).alias("rows_read"),
-                            F.count_if(quality.complete(REQUIRED)).alias("rows_complete"))
     kept = quality.drop_null_rows(landed, REQUIRED)
     latest = quality.latest_per_key(kept, ["review_id"], ["landed_at"])
     out = latest.withColumns({"review": tx.clean_text("review"), "landed_date": utc_date("landed_at")})
     out.write.mode("overwrite").partitionBy("landed_date").parquet(out_path)
     written = spark.read.parquet(out_path)
-    m = seen.get
-    counts = {"rows_read": m["rows_read"], "dropped_nulls": m["rows_read"] - m["rows_complete"]}
+    m = quality.row_counts(landed, REQUIRED).first()
+    counts = {"rows_read": m["rows_in"], "dropped_nulls": m["rows_in"] - m["rows_kept"]}
     counts["rows_written"] = written.count()
-    counts["repeats_removed"] = m["rows_complete"] - counts["rows_written"]
+    counts["repeats_removed"] = m["rows_kept"] - counts["rows_written"]
     return written, _log_counts("reviews_raw_to_processed", counts)
 
 
@@ -92,16 +89,14 @@ def csv_to_processed(spark: SparkSession, csv_path: str, out_path: str) -> tuple
     parsed = read_review_csv(spark, csv_path, multi_line=True)
     if "file_name" not in parsed.columns:
         parsed = parsed.withColumn("file_name", F.col("_metadata.file_path"))
-    seen = Observation("csv_in")
-    parsed = parsed.observe(seen, F.count(F.lit(1)).alias("rows_read"),
-                            F.count_if(quality.complete(REQUIRED)).alias("rows_kept"))
     kept = quality.drop_null_rows(parsed, REQUIRED)
     out = kept.select(tx.clean_text("review").alias("review"), "sentiment", "file_name")
     out.write.mode("overwrite").parquet(out_path)
-    m = seen.get
-    counts = {"rows_read": m["rows_read"], "rows_dropped": m["rows_read"] - m["rows_kept"],
-              "rows_written": m["rows_kept"]}
-    return spark.read.parquet(out_path), _log_counts("csv_reviews_to_processed", counts)
+    written = spark.read.parquet(out_path)
+    rows_read = parsed.count()
+    n_written = written.count()
+    counts = {"rows_read": rows_read, "rows_dropped": rows_read - n_written, "rows_written": n_written}
+    return written, _log_counts("csv_reviews_to_processed", counts)
 
 
 # ---------------------------------------------------------------- curated
