@@ -18,7 +18,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel
@@ -360,4 +359,34 @@ def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["REQUIRED", "LogisticRegressionModel"]
+def main(argv: list[str] | None = None) -> int:
+    """``spark-submit -m privlake.plans.sentiment --input <reviews parquet> --output <root>``.
+
+    Logs progress and counts; on any failure logs the error, stops the
+    session and exits non-zero.
+    """
+    import argparse
+    import sys
+
+    from privlake.session import build_session
+
+    parser = argparse.ArgumentParser(description="Sentiment feature sets and tuned classifiers.")
+    parser.add_argument("--input", required=True, help="landed reviews (Parquet file or folder)")
+    parser.add_argument("--output", required=True, help="output root for feature sets and models")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
+    spark = build_session("privlake-sentiment")
+    try:
+        results = sentiment_job(spark, args.input, args.output).collect()
+        for r in results:
+            log.info("result: %s", r.asDict())
+        spark.stop()
+        return 0
+    except Exception:
+        log.exception("sentiment job failed")
+        spark.stop()
+        sys.exit(1)
+
+
+if __name__ == "__main__":
+    main()
