@@ -128,3 +128,15 @@ def test_policy_entries_from_table(spark):
         [("p", "cpf", "cpf", True), ("p", "amount", "financeiro", False), ("q", "email", "email", True)],
         "policy_name string, column_name string, kind string, enabled boolean")
     assert pol.policy_entries(table) == {"p": [("cpf", "cpf")], "q": [("email", "email")]}
+
+
+def test_privacy_audit_counts_clear_values(spark):
+    from privlake.plans.quality_reports import privacy_audit
+
+    # Made-up person rows: one masked, one left in clear.
+    df = spark.createDataFrame(
+        [("ID_0123abcd", "a" * 64, "***.***.789-**", "**.***", "(11) ****-9999", "1-100"),
+         ("Ana Reis", "ana@x.test", "1234567890", "12.3", "11 9999", "12.5")],
+        "full_name string, email string, cpf string, cnpj string, phone string, amount string")
+    got = {r.column_name: (r.n_values, r.n_clear) for r in privacy_audit(df).collect()}
+    assert got == {c: (2, 1) for c in ("full_name", "email", "cpf", "cnpj", "phone", "amount")}
