@@ -46,6 +46,11 @@ def resolve_policy(columns: Iterable[str], entries: Iterable[tuple[str, str]],
     return applied, skipped
 
 
+def mask_for(kind: str):
+    """The column mask of a policy kind (stored names or English aliases)."""
+    return MASK_KINDS[ENGLISH_KIND_ALIASES.get(kind, kind)]
+
+
 def apply_mask_policy(df: DataFrame, policy: Mapping[str, str] | Iterable[tuple[str, str]],
                       strict: bool = False, english_aliases: bool = False,
                       policy_name: str = "policy") -> DataFrame:
@@ -55,11 +60,9 @@ def apply_mask_policy(df: DataFrame, policy: Mapping[str, str] | Iterable[tuple[
     """
     entries = policy.items() if isinstance(policy, Mapping) else policy
     applied, _ = resolve_policy(df.columns, entries, strict, english_aliases, policy_name)
-    kinds = dict(MASK_KINDS)
-    kinds.update({alias: MASK_KINDS[k] for alias, k in ENGLISH_KIND_ALIASES.items()})
     if not applied:
         return df
-    return df.withColumns({c: kinds[k](F.col(f"`{c}`")) for c, k in applied.items()})
+    return df.withColumns({c: mask_for(k)(F.col(f"`{c}`")) for c, k in applied.items()})
 
 
 def policy_entries(policy_df: DataFrame) -> dict[str, list[tuple[str, str]]]:

@@ -115,11 +115,8 @@ def processed_to_curated(spark: SparkSession, processed_path: str, curated_root:
     if not lake_src.exists(spark, f"{processed_path.rstrip('/')}/_SUCCESS"):
         raise UpstreamNotReady(f"no completed output in {processed_path}")
     processed = spark.read.parquet(processed_path)
-    paths = sentiment.build_feature_sets(spark, processed, f"{curated_root}/features",
-                                         keys=("review_id",))
-    results = [sentiment.tune_and_evaluate(spark.read.parquet(p), name, f"{curated_root}/models",
-                                           keys=("review_id",))
-               for name, p in paths.items()]
+    _, results = sentiment.build_feature_sets(spark, processed, f"{curated_root}/features",
+                                              keys=("review_id",), model_root=f"{curated_root}/models")
     return sentiment.results_table(spark, results)
 
 

@@ -61,30 +61,38 @@ def labelled_tokens(df: DataFrame, indexer: StringIndexerModel | None = None,
     return out, indexer
 
 
-@dataclass
-class FeatureFrames:
-    hashed_tf: DataFrame
-    tf_idf: DataFrame
-    word2vec: DataFrame
-    idf_model: object
-    w2v_model: object
-
-    def named(self) -> dict[str, DataFrame]:
-        return {"hashed_tf": self.hashed_tf, "tf_idf": self.tf_idf, "word2vec": self.word2vec}
-
-
-def feature_frames(tokens: DataFrame, settings: SentimentSettings = SentimentSettings(),
-                   keys=REVIEW_KEYS) -> FeatureFrames:
-    """The three feature sets over one token table.  IDF, Word2Vec and the
-    scaler are fitted on all rows given (before any split)."""
-    tf = ft.hashed_term_counts(tokens, "tokens", "rawfeatures", settings.num_features)
-    hashed = tf.withColumnRenamed("rawfeatures", "features")
-    idf_model = ft.fit_idf(tf, "rawfeatures", "features")
-    tfidf = idf_model.transform(tf)
-    w2v_model = ft.fit_word2vec(tokens, "tokens", "w2v", settings.word2vec)
-    w2v = ft.minmax_scaled(w2v_model.transform(tokens), "w2v", "features").select(
-        *keys, "sentiment", "label", "features")
-    return FeatureFrames(hashed, tfidf, w2v, idf_model, w2v_model)
+def feature_set_builders(tokens: DataFrame, settings: SentimentSettings = SentimentSettings(),
+                         keys=REVIEW_KEYS) -> dict:
+    """Callables building each feature set over one token table.  IDF,
+    Word2Vec and the scaler are fitted inside them, on all rows given (before
+    any split), so independent sets can be built concurrently."""
+
+    def hashed_tf() -> DataFrame:
+        return ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features)
+
+    def tf_idf() -> DataFrame:
+        tf = ft.hashed_term_counts(tokens, "tokens", "rawfeatures", settings.num_features)
+        return ft.fit_idf(tf, "rawfeatures", "features").transform(tf)
+
+    def word2vec() -> DataFrame:
+        model = ft.fit_word2vec(tokens, "tokens", "w2v", settings.word2vec)
+        return ft.minmax_scaled(model.transform(tokens), "w2v", "features").select(
+            *keys, "sentiment", "label", "features")
+
+    return {"hashed_tf": hashed_tf, "tf_idf": tf_idf, "word2vec": word2vec}
+
+
+def run_concurrently(tasks: dict, max_workers: int = 3) -> dict:
+    """Run independent driver-side chains (each submitting its own Spark jobs)
+    on a small thread pool; the scheduler interleaves their tasks."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    session = SparkSession.getActiveSession()
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(session)(fn)) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def write_feature_set(df: DataFrame, path: str) -> None:
@@ -94,10 +102,15 @@ def write_feature_set(df: DataFrame, path: str) -> None:
 
 def build_feature_sets(spark: SparkSession, reviews_df: DataFrame, out_root: str,
                        settings: SentimentSettings = SentimentSettings(), run_id: str | None = None,
-                       keys=REVIEW_KEYS) -> dict[str, str]:
+                       keys=REVIEW_KEYS, model_root: str | None = None):
     """Profile, clean, tokenise and write the three feature sets under
     ``out_root``; returns their paths.  Logged figures are appended to
-    ``out_root/run_metrics``."""
+    ``out_root/run_metrics``.
+
+    With ``model_root`` each set is also tuned, saved and evaluated right
+    after it is written, and ``(paths, results)`` is returned; the three
+    chains run concurrently so Word2Vec training overlaps the other sets.
+    """
     run_id = run_id or uuid.uuid4().hex
     metrics = feature_job_metrics_rows(reviews_df).collect()
     for m in metrics:
@@ -106,17 +119,27 @@ def build_feature_sets(spark: SparkSession, reviews_df: DataFrame, out_root: str
                        f"{out_root}/run_metrics", run_id, "build_feature_sets")
     tokens, indexer = labelled_tokens(reviews_df, keys=keys)
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    indexer.write().overwrite().save(f"{out_root}/label_index")
+    builders = feature_set_builders(tokens, settings, keys)
+
+    def chain(name):
+        def run():
+            path = f"{out_root}/{name}"
+            write_feature_set(builders[name](), path)
+            log.info("feature job %s: wrote %s to %s", run_id, name, path)
+            if model_root is None:
+                return path, None
+            return path, tune_and_evaluate(spark.read.parquet(path), name, model_root, settings, keys)
+        return run
+
     try:
-        frames = feature_frames(tokens, settings, keys)
-        paths = {}
-        for name, df in frames.named().items():
-            paths[name] = f"{out_root}/{name}"
-            write_feature_set(df, paths[name])
-            log.info("feature job %s: wrote %s to %s", run_id, name, paths[name])
-        indexer.write().overwrite().save(f"{out_root}/label_index")
+        done = run_concurrently({name: chain(name) for name in FEATURE_SETS})
     finally:
         tokens.unpersist()
-    return paths
+    paths = {name: done[name][0] for name in FEATURE_SETS}
+    if model_root is None:
+        return paths
+    return paths, [done[name][1] for name in FEATURE_SETS]
 
 
 def tune_and_evaluate(set_df: DataFrame, name: str, model_root: str,
@@ -157,11 +180,12 @@ def results_table(spark: SparkSession, results: list[dict]) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, set_paths: dict[str, str], model_root: str,
-                   settings: SentimentSettings = SentimentSettings()) -> DataFrame:
+                   settings: SentimentSettings = SentimentSettings(), keys=REVIEW_KEYS) -> DataFrame:
     """Tune, save and evaluate one classifier per written feature set."""
-    results = [tune_and_evaluate(spark.read.parquet(p), name, model_root, settings)
-               for name, p in set_paths.items()]
-    return results_table(spark, results)
+    tasks = {name: (lambda n=name, p=p: tune_and_evaluate(spark.read.parquet(p), n, model_root, settings, keys))
+             for name, p in set_paths.items()}
+    done = run_concurrently(tasks)
+    return results_table(spark, [done[name] for name in set_paths])
 
 
 def sentiment_job(spark: SparkSession, input_path: str, output_root: str,
@@ -170,8 +194,9 @@ def sentiment_job(spark: SparkSession, input_path: str, output_root: str,
     ``output_root``; returns the comparison table."""
     log.info("sentiment job: reading %s", input_path)
     reviews_df = spark.read.parquet(input_path)
-    paths = build_feature_sets(spark, reviews_df, f"{output_root}/dados", settings)
-    return compare_models(spark, paths, f"{output_root}/output", settings)
+    _, results = build_feature_sets(spark, reviews_df, f"{output_root}/dados", settings,
+                                    model_root=f"{output_root}/output")
+    return results_table(spark, results)
 
 
 # ---------------------------------------------------------------- queries
@@ -192,8 +217,8 @@ def feature_sets_query(spark: SparkSession, root: str) -> DataFrame:
 def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
     """Feature sets of the landed reviews, then one tuned model per set."""
     out = new_work_dir(spark, "compare-models")
-    paths = build_feature_sets(spark, _reviews(spark, root), f"{out}/dados")
-    return compare_models(spark, paths, f"{out}/output")
+    _, results = build_feature_sets(spark, _reviews(spark, root), f"{out}/dados", model_root=f"{out}/output")
+    return results_table(spark, results)
 
 
 def sentiment_end_to_end(spark: SparkSession, root: str) -> DataFrame:
