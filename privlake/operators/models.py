@@ -45,6 +45,17 @@ def train_test(df: DataFrame, keys: Sequence[str], seed: int = SPLIT_SEED,
     return df.where(part == "train"), df.where(part == "test")
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Coalesce a training set to about ``rows_per_partition`` rows per
+    partition.  Iterative fitters run one job per iteration, so on small sets
+    per-task overhead dominates; large sets keep their partitioning."""
+    target = max(1, -(-n_rows // rows_per_partition))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def with_folds(df: DataFrame, keys: Sequence[str], num_folds: int = NUM_FOLDS,
                seed: int = SPLIT_SEED, fold_col: str = "fold") -> DataFrame:
     """Add a fold number in [0, num_folds) from a hash independent of the split."""

@@ -146,10 +146,10 @@ def tune_and_evaluate(set_df: DataFrame, name: str, model_root: str,
                       settings: SentimentSettings = SentimentSettings(), keys=REVIEW_KEYS) -> dict:
     """Split, tune, save ``model_root/<classifier>_<name>`` and evaluate."""
     train, test = md.train_test(set_df, keys, settings.split_seed, settings.train_fraction)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = train.count()
+    train = md.right_sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv = md.tune_logistic_regression(train, keys, "features", "label", settings.tuning)
-        n_train = train.count()
     finally:
         train.unpersist()
     path = f"{model_root}/{CLASSIFIER}_{name}"
@@ -284,6 +284,7 @@ def _tuned_hashed_tf(spark, root, settings: SentimentSettings = SentimentSetting
     hashed, indexer = hashed_tf_set(spark, root, settings)
     hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = md.train_test(hashed, REVIEW_KEYS, settings.split_seed, settings.train_fraction)
+    train = md.right_sized(train, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
     cv = md.tune_logistic_regression(train, REVIEW_KEYS, "features", "label", settings.tuning)
     return hashed, train, test, cv, indexer
 
@@ -294,7 +295,7 @@ def default_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     hashed, _ = hashed_tf_set(spark, root)
     hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = md.train_test(hashed, REVIEW_KEYS)
-    model = md.logistic_regression().fit(train)
+    model = md.logistic_regression().fit(md.right_sized(train, train.count()))
     return model.transform(test).select("review_id", "label", "prediction",
                                         vector_to_array("probability").alias("probability"))
 
