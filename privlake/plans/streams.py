@@ -21,3 +21,6 @@ def streaming_failure_alarm(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_dir(spark, "alarm-stream")
     return alarm.evaluate_available(spark, root, f"{base}/state", f"{base}/_checkpoints/failure_alarm",
                                     file_glob="metric_points.parquet")
+
+
+RAW_INGEST_SQL = "SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date FROM film_reviews"

@@ -3,11 +3,12 @@
 Points stream in arrival order.  Repeated deliveries are dropped by streaming
 deduplication over the whole point, with a watermark of six days on ``ts``
 (points may be that late; the dedup state is bounded by it).  Each
-micro-batch adds its per-period counts and sums to a delta table, one
-partition per batch id, written with dynamic partition overwrite - so a batch
-replayed after a restart replaces its own partition and is never counted
-twice.  The changed periods' new totals and states go to the alarm table in
-the same way.
+micro-batch adds its per-period counts and sums to a delta table partitioned
+by (UTC month of the period, batch id), written with dynamic partition
+overwrite - so a batch replayed after a restart replaces its own partitions
+and is never counted twice.  The changed periods' new totals and states go
+to the alarm table in the same way; computing them reads only the deltas of
+the months the batch touched.
 """
 
 from __future__ import annotations
@@ -32,9 +33,16 @@ LATENESS = "6 days"
 KEYS = ["dimension", "period_us"]
 
 
+def _period_month(period_us: str = "period_us"):
+    """yyyyMM of the UTC date a period starts on."""
+    day = F.lit(86_400_000_000)
+    d = F.date_from_unix_date(((F.col(period_us) - F.pmod(F.col(period_us), day)) / day).cast("int"))
+    return F.year(d) * 100 + F.month(d)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    (df.withColumns({"period_month": _period_month(), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period_month", "batch_id").parquet(path))
 
 
 def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
@@ -58,9 +66,11 @@ def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkp
                  .agg(F.count(F.lit(1)).alias("n_points"), F.sum("value").alias("total")))
         _write_batch(delta, deltas_path, batch_id)
         session = batch.sparkSession
-        touched = session.read.parquet(deltas_path).where(F.col("batch_id") == batch_id).select(*KEYS)
-        totals = (session.read.parquet(deltas_path).where(F.col("batch_id") <= batch_id)
-                  .join(touched, KEYS, "left_semi").groupBy(*KEYS)
+        stored = session.read.parquet(deltas_path)
+        touched = stored.where(F.col("batch_id") == batch_id).select(*KEYS, "period_month")
+        months = [r.period_month for r in touched.select("period_month").distinct().collect()]
+        totals = (stored.where(F.col("period_month").isin(months) & (F.col("batch_id") <= batch_id))
+                  .join(touched, KEYS + ["period_month"], "left_semi").groupBy(*KEYS)
                   .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
         state = F.when(rule.breached(F.col("total")), "ALARM").otherwise("OK")
         _write_batch(totals.withColumn("state", state), alarms_path, batch_id)
