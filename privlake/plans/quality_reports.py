@@ -3,7 +3,7 @@ processed zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privlake.functions.masking import AMOUNT_BANDS, TOP_BAND
@@ -20,10 +20,12 @@ def landing_quality(landed: DataFrame) -> DataFrame:
     labels, labels outside the two classes, and rows landing over a day late.
 
     A re-sent id is a review_id delivered again with a later ``landed_at``
-    than its first delivery; the per-id window holds one row per delivery.
+    than its first delivery.  First deliveries come from a partial aggregate
+    joined back on review_id, so a hot id is reduced per task and its join
+    partition can be split by adaptive skew handling.
     """
-    first = F.min("landed_at").over(Window.partitionBy("review_id"))
-    rows = landed.withColumn("__first", first).withColumn("day", utc_date("landed_at"))
+    first = landed.groupBy("review_id").agg(F.min("landed_at").alias("__first"))
+    rows = landed.join(first, "review_id", "left").withColumn("day", utc_date("landed_at"))
     distinct_rows = (rows.dropDuplicates([c for c in landed.columns])
                      .groupBy("day").agg(F.count(F.lit(1)).alias("n_distinct")))
     s = F.col("sentiment")
