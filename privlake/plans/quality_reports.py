@@ -60,8 +60,34 @@ SELECT r.day, count(*)::BIGINT AS n_rows, (count(*) - any_value(d.n_distinct))::
 FROM r JOIN d USING (day) GROUP BY r.day
 """
 
+def label_shares(landed: DataFrame) -> DataFrame:
+    """Per UTC landing day, kept rows (review and label present) and the
+    exact-match counts and share of each of the two classes."""
+    kept = landed.where(F.col("review").isNotNull() & F.col("sentiment").isNotNull())
+    s = F.col("sentiment")
+    daily = kept.groupBy(utc_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_kept"),
+        F.count_if(s == "positive").alias("n_positive"),
+        F.count_if(s == "negative").alias("n_negative"))
+    return daily.withColumn("positive_share", F.col("n_positive") / F.col("n_kept"))
+
+
+def label_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Class shares of kept reviews per landing day, to watch label drift."""
+    return label_shares(read_table(spark, root, "film_reviews"))
+
+
+LABEL_SHARE_DAILY_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, count(*)::BIGINT AS n_kept,
+       count(*) FILTER (WHERE sentiment = 'positive')::BIGINT AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative')::BIGINT AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+FROM film_reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1
+"""
+
+
 def masked_shapes() -> dict[str, Column]:
-    """Shapes a masked value takes; any other non-NULL value counts as clear."""
+    """Masked shapes per personal column; any other non-NULL value counts as clear."""
     return {
         "full_name": F.col("full_name").rlike("^ID_[0-9a-f]{8}$"),
         "email": F.col("email").rlike("^[0-9a-f]{64}$"),
