@@ -194,7 +194,7 @@ def sentiment_job(spark: SparkSession, input_path: str, output_root: str,
     ``output_root``; returns the comparison table."""
     log.info("sentiment job: reading %s", input_path)
     reviews_df = spark.read.parquet(input_path)
-    _, results = build_feature_sets(spark, reviews_df, f"{output_root}/dados", settings,
+    _, results = build_feature_sets(spark, reviews_df, f"{output_root}/features", settings,
                                     model_root=f"{output_root}/output")
     return results_table(spark, results)
 
@@ -217,7 +217,7 @@ def feature_sets_query(spark: SparkSession, root: str) -> DataFrame:
 def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
     """Feature sets of the landed reviews, then one tuned model per set."""
     out = new_work_dir(spark, "compare-models")
-    _, results = build_feature_sets(spark, _reviews(spark, root), f"{out}/dados", model_root=f"{out}/output")
+    _, results = build_feature_sets(spark, _reviews(spark, root), f"{out}/features", model_root=f"{out}/output")
     return results_table(spark, results)
 
 

@@ -1,4 +1,4 @@
-"""Reference MurmurHash3 x86_32 in plain Python, for checking hashed buckets."""
+"""MurmurHash3 x86_32 in plain Python, for checking hashed buckets independently of Spark."""
 
 from __future__ import annotations
 
