@@ -180,3 +180,42 @@ def daily_lake_calls(spark: SparkSession, table: str, bucket: str = "acme-lake-z
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+# ---------------------------------------------------------------- DuckDB forms
+
+def _duck_reviews_processed() -> str:
+    from privlake.plans.reviews import duck_clean
+
+    return f"""
+SELECT review_id, title_id, reviewer_id, {duck_clean('review')} AS review, sentiment, posted_at, landed_at,
+       source_file, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date
+FROM film_reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY landed_at DESC) = 1
+"""
+
+
+def _duck_people_processed() -> str:
+    from privlake.plans.people import DUCK_MASKS, DUCK_NEWEST
+
+    masked = {"full_name": "nome", "email": "email", "cpf": "cpf", "cnpj": "cnpj", "phone": "telefone",
+              "amount": "financeiro"}
+    cols = ["person_id"] + [f"{DUCK_MASKS[k](c)} AS {c}" for c, k in masked.items()] + [
+        "updated_at", "change_seq", "source_system"]
+    return f"SELECT {', '.join(cols)} FROM {DUCK_NEWEST}"
+
+
+REVIEWS_PROCESSED_SQL = _duck_reviews_processed()
+PEOPLE_PROCESSED_SQL = _duck_people_processed()
+
+EVENTS_BY_DAY_SQL = """
+SELECT year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day, count(*)::BIGINT AS n_rows
+FROM (SELECT CAST(timezone('UTC', event_time) AS DATE) AS d FROM access_events) GROUP BY ALL
+"""
+
+LABELLED_REVIEWS_SQL = """
+WITH k AS (SELECT * FROM film_reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL),
+r AS (SELECT sentiment, (row_number() OVER (ORDER BY count(*) DESC, sentiment) - 1)::DOUBLE AS label
+      FROM k GROUP BY sentiment)
+SELECT k.review_id, k.review, k.sentiment, r.label FROM k JOIN r USING (sentiment)
+"""
