@@ -233,6 +233,9 @@ def lowered_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _per_row_text(spark, root, tx.lowercase, "lowered")
 
 
+LOWERED_REVIEWS_SQL = "SELECT review_id, lower(review) AS lowered FROM film_reviews"
+
+
 def cleaned_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review text after the full cleaning chain."""
     return _per_row_text(spark, root, tx.clean_text, "cleaned")

@@ -50,8 +50,10 @@ def test_keep_letters_and_collapse(spark):
 
 
 def test_lowercase_is_unicode(spark):
-    df = spark.createDataFrame([("ÇÃO Ab",)], "t string")
-    assert df.select(tx.lowercase("t")).first()[0] == "ção ab"
+    texts = ["ÇÃO Ab", "İstanbul", "ΣΊΣΥΦΟΣ ΟΔΟΣ", "ǅ Ⅻ ẞ", "ＡＢＣ"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(tx.lowercase("t")).collect()]
+    assert got == [t.lower() for t in texts]
 
 
 def test_stop_words_keep_order_and_repeats(spark):
