@@ -51,6 +51,12 @@ class SentimentSettings:
     train_fraction: float = md.TRAIN_FRACTION
 
 
+def kept_tokens(df: DataFrame, keys=REVIEW_KEYS) -> DataFrame:
+    """Kept rows with content-word ``tokens`` (no label; no indexing job)."""
+    kept = kept_reviews(df).select(*keys, "sentiment", "review")
+    return spread(kept).select(*keys, "sentiment", tx.content_words("review").alias("tokens"))
+
+
 def labelled_tokens(df: DataFrame, indexer: StringIndexerModel | None = None,
                     keys=REVIEW_KEYS) -> tuple[DataFrame, StringIndexerModel]:
     """Kept rows with ``label`` and content-word ``tokens``."""
@@ -233,30 +239,30 @@ def hashed_tf_set(spark: SparkSession, root: str, settings: SentimentSettings =
     return ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features), indexer
 
 
+def _unlabelled_hashed(spark: SparkSession, root: str) -> DataFrame:
+    return ft.hashed_term_counts(kept_tokens(_reviews(spark, root)), "tokens", "features")
+
+
 def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hashed term counts of every kept review as a bucket -> count map."""
-    hashed, _ = hashed_tf_set(spark, root)
-    return hashed.select("review_id", ft.vector_to_map("features").alias("features"))
+    return _unlabelled_hashed(spark, root).select("review_id", ft.vector_to_map("features").alias("features"))
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """Term counts weighted by inverse document frequency over all kept reviews."""
-    hashed, _ = hashed_tf_set(spark, root)
-    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = _unlabelled_hashed(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     idf_model = ft.fit_idf(hashed, "features", "tfidf")
     return hashed.select("review_id", ft.weighted_map(ft.vector_to_map("features"), idf_model).alias("features"))
 
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and IDF weight of every bucket."""
-    hashed, _ = hashed_tf_set(spark, root)
-    return ft.bucket_doc_freq(hashed.select(ft.vector_to_map("features").alias("features")))
+    return ft.bucket_doc_freq(_unlabelled_hashed(spark, root).select(ft.vector_to_map("features").alias("features")))
 
 
 def word2vec_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Content words seen at least 5 times, with their occurrence counts."""
-    tokens, _ = labelled_tokens(_reviews(spark, root))
-    return ft.vocabulary(tokens, "tokens", ft.W2V_MIN_COUNT)
+    return ft.vocabulary(kept_tokens(_reviews(spark, root)), "tokens", ft.W2V_MIN_COUNT)
 
 
 def word2vec_features(spark: SparkSession, root: str) -> DataFrame:
