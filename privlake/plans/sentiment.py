@@ -31,7 +31,7 @@ from privlake.functions.timecols import utc_timestamp_literal
 from privlake.operators import features as ft
 from privlake.operators import labels as lb
 from privlake.operators import models as md
-from privlake.plans.reviews import REQUIRED, append_run_metrics, feature_job_metrics_rows, kept_reviews
+from privlake.plans.reviews import append_run_metrics, feature_job_metrics_rows, kept_reviews
 from privlake.session import new_work_dir, read_table, spread
 
 log = logging.getLogger("privlake.sentiment")

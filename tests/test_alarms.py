@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from privlake.operators import alarms as al
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,4 +59,3 @@ def test_period_start_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert micros == int((T0 + dt.timedelta(seconds=300)).timestamp()) * 1_000_000
-    assert F is not None

@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from privlake.operators import features as ft
 from privlake.plans import sentiment

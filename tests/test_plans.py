@@ -3,7 +3,6 @@ evaluation in any reporting query."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -45,4 +44,3 @@ def test_no_python_evaluation(spark, query):
     plan = _plan(query(spark, root))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert dt is not None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from privlake.operators import labels, quality
 from privlake.sources.csv import read_review_csv
 
@@ -48,4 +46,3 @@ def test_latest_per_key_picks_greatest_order(spark):
                                "k int, t int, s int, v string")
     got = {r.k: r.v for r in quality.latest_per_key(df, ["k"], ["t", "s"]).collect()}
     assert got == {1: "c", 2: "d"}
-    assert not math.isnan(1.0)
