@@ -370,7 +370,8 @@ def score_reviews(spark: SparkSession, new_reviews: DataFrame, model_path: str,
     scored = model.transform(feats)
     named = IndexToString(inputCol="prediction", outputCol="sentiment_predicted",
                           labels=indexer.labels).transform(scored)
-    out = named.select("review_id", "landed_at", "prediction", "sentiment_predicted")
+    out = named.select("review_id", "landed_at", "prediction", "sentiment_predicted").persist(
+        StorageLevel.MEMORY_AND_DISK)
     out.write.mode("append").parquet(predictions_path)
     return out
 
