@@ -112,7 +112,7 @@ def test_discovery_adopts_added_columns(spark, tmp_path):
     folder = tmp_path / "zone" / "grow"
     spark.createDataFrame([(1, "a")], "id long, s string").write.parquet(str(folder / "part=x"))
     spark.createDataFrame([(2, "b", 3.5)], "id long, s string, extra double").write.parquet(str(folder / "part=y"))
-    rows = lake_src.discover_tables(spark, {"raw": str(tmp_path / "zone")}).collect()
+    rows = lake_src.discover_tables(spark, {"raw": str(tmp_path / "zone")}, merge_schema=True).collect()
     got = sorted((r.ordinal, r.column_name, r.data_type, r.is_partition) for r in rows)
     assert got == [(1, "id", "bigint", False), (2, "s", "string", False), (3, "extra", "double", False),
                    (4, "part", "string", True)]
