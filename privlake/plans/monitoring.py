@@ -49,6 +49,29 @@ def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
                                          "total", "average", "minimum", "maximum")
 
 
+RULES = {"failure": al.FAILED_TASKS, "backlog": al.CLUSTER_BACKLOG, "freshness": al.NO_NEW_OBJECTS}
+
+
+def alarm_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """State of every period of each alarm rule and dimension over the
+    evaluated quarter, periods without data included (the dashboard strip).
+
+    The grid is generated per dimension, so it grows with dimensions x periods
+    of the range, not with the points."""
+    pts = metric_points(spark, root)
+    parts = []
+    for name, rule in RULES.items():
+        states = al.period_states(pts, rule)
+        value = F.col("total") if rule.statistic == "sum" else F.col("average")
+        parts.append(al.as_timestamp(states).select(
+            F.lit(name).alias("rule"), "dimension", "period_start", "n_points",
+            value.alias("value"), "state"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 LATE_AFTER_SECONDS = 900
 
 
@@ -135,3 +158,22 @@ SELECT * FROM metric_points
 WHERE ts IS NOT NULL AND metric IS NOT NULL AND dimension IS NOT NULL AND value IS NOT NULL
   AND NOT isnan(value) AND unit IS NOT NULL AND received_at IS NOT NULL
 """
+
+
+def _duck_states(name: str, metric: str, seconds: int, stat: str, cond: str, missing: str) -> str:
+    n = (90 * 86400) // seconds
+    return f"""
+SELECT '{name}' AS rule, d.dimension, make_timestamp(g.pu) AS period_start, coalesce(a.n, 0)::BIGINT AS n_points,
+       a.v AS value, CASE WHEN a.v IS NULL THEN '{missing}' WHEN a.v {cond} THEN 'ALARM' ELSE 'OK' END AS state
+FROM (SELECT DISTINCT dimension FROM metric_points WHERE metric = '{metric}') d
+CROSS JOIN (SELECT epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') + k * {seconds * 1_000_000} AS pu FROM range({n}) t(k)) g
+LEFT JOIN (SELECT dimension, {_duck_period(seconds)} AS pu, count(*) AS n, {stat}(value) AS v
+           FROM (SELECT DISTINCT * FROM metric_points WHERE metric = '{metric}' AND {_VALID} AND {_RANGE})
+           GROUP BY ALL) a ON a.dimension = d.dimension AND a.pu = g.pu"""
+
+
+ALARM_STATE_HISTORY_SQL = " UNION ALL ".join([
+    _duck_states("failure", "failed_tasks", 300, "sum", ">= 1", "OK"),
+    _duck_states("backlog", "pending_nodes", 600, "avg", ">= 2", "OK"),
+    _duck_states("freshness", "object_count", 86400, "avg", "<= 0", "ALARM"),
+])
