@@ -52,15 +52,22 @@ def test_streaming_alarm_equals_batch(spark, tmp_path):
     for i in range(60):
         ts = T0 + dt.timedelta(seconds=37 * i)
         rows.append((ts, "failed_tasks", f"j{i % 2}", float(i % 3) / 2, "n", ts + dt.timedelta(minutes=1)))
-    rows += rows[5:15]
-    rows.append((T0 - dt.timedelta(days=1), "failed_tasks", "j0", 5.0, "n", T0))
-    src = tmp_path / "points"
-    _write_files(spark, rows, schema, str(src / "in"), 1)
-    spark.createDataFrame(rows[::-1], schema).coalesce(1).write.parquet(str(src / "in2"))
+    first_delivery = rows[:40] + rows[5:15]
+    second_delivery = rows[40:] + rows[10:20] + [(T0 - dt.timedelta(days=1), "failed_tasks", "j0", 5.0, "n", T0)]
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    spark.createDataFrame(first_delivery, schema).coalesce(1).write.parquet(str(staged / "f0"))
+    spark.createDataFrame(second_delivery, schema).coalesce(1).write.parquet(str(staged / "f1"))
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    alarm.evaluate_available(spark, str(src / "in/f0"), state, ckpt)
-    again = alarm.evaluate_available(spark, str(src / "in/f0"), state, ckpt)
+    _arrive(staged, landing, 0)
+    alarm.evaluate_available(spark, str(landing), state, ckpt)
+    _arrive(staged, landing, 1)
+    alarm.evaluate_available(spark, str(landing), state, ckpt)
+    again = alarm.evaluate_available(spark, str(landing), state, ckpt)
     streamed = sorted(map(tuple, again.collect()))
-    batch = al.as_timestamp(al.breaching_periods(spark.createDataFrame(rows, schema), al.FAILED_TASKS))
+    everything = spark.createDataFrame(first_delivery + second_delivery, schema)
+    batch = al.as_timestamp(al.breaching_periods(everything, al.FAILED_TASKS))
     expected = sorted(map(tuple, batch.select("dimension", "period_start", "n_points", "total").collect()))
     assert streamed == expected and expected
+    updates = spark.read.parquet(f"{state}/alarm_updates")
+    batches = {r.batch_id for r in updates.select("batch_id").distinct().collect()}
+    assert 0 in batches and len(batches) >= 2
