@@ -39,11 +39,14 @@ def ascii_digits(c: Column | str) -> Column:
     return F.regexp_replace(_text(c), NON_ASCII_DIGIT, "")
 
 
-def mask_cpf(c: Column | str) -> Column:
+def mask_cpf(c: Column | str, strict: bool = False) -> Column:
+    """Values without exactly 11 ASCII digits stay in clear, unless ``strict``,
+    which stars every digit of them (as ``mask_cnpj``)."""
     s = _text(c)
     d = ascii_digits(s)
+    fallback = mask_cnpj(s) if strict else s
     return F.when(F.length(d) == 11,
-                  F.concat(F.lit("***.***."), F.substring(d, 7, 3), F.lit("-**"))).otherwise(s)
+                  F.concat(F.lit("***.***."), F.substring(d, 7, 3), F.lit("-**"))).otherwise(fallback)
 
 
 def mask_cnpj(c: Column | str) -> Column:

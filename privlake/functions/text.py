@@ -50,9 +50,16 @@ NON_LETTERS_PATTERN = "[^A-Za-z ]+"
 SPACE_RUN_PATTERN = " +"
 
 
-def strip_markup(text: Column | str) -> Column:
-    """Delete, per line, everything from the first '<' to the last '/>'."""
-    return F.regexp_replace(as_column(text), MARKUP_PATTERN, "")
+TAG_PATTERN = "<[^<>]*>"
+
+
+def strip_markup(text: Column | str, per_tag: bool = False) -> Column:
+    """Delete, per line, everything from the first '<' to the last '/>'.
+
+    The default is greedy, so text between two tags on a line goes too;
+    ``per_tag=True`` deletes each ``<...>`` tag alone and keeps that text.
+    """
+    return F.regexp_replace(as_column(text), TAG_PATTERN if per_tag else MARKUP_PATTERN, "")
 
 
 def keep_letters(text: Column | str) -> Column:

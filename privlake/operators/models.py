@@ -82,18 +82,25 @@ class TuningSettings:
     parallelism: int = 3
 
 
+def tune(estimator, grid, train: DataFrame, keys: Sequence[str], label_col: str = "label",
+         settings: TuningSettings = TuningSettings(), evaluator=None) -> CrossValidatorModel:
+    """k-fold search of any estimator over a parameter grid (weighted F1 by
+    default), refitting the winner on all of ``train``.  Folds come from a
+    seeded hash of ``keys``; ties go to the earlier grid entry."""
+    folded = with_folds(train, keys, settings.num_folds, settings.seed)
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid,
+                        evaluator=evaluator or weighted_f1_evaluator(label_col), numFolds=settings.num_folds,
+                        foldCol="fold", parallelism=settings.parallelism, seed=settings.seed)
+    return cv.fit(folded)
+
+
 def tune_logistic_regression(train: DataFrame, keys: Sequence[str], features_col: str = "features",
                              label_col: str = "label",
                              settings: TuningSettings = TuningSettings()) -> CrossValidatorModel:
-    """Choose ``maxIter`` by k-fold weighted F1 and refit the winner on all of
-    ``train``.  Ties go to the earlier (smaller) candidate."""
+    """Choose ``maxIter`` among ``settings.max_iters`` by k-fold weighted F1."""
     lr = logistic_regression(features_col, label_col)
     grid = ParamGridBuilder().addGrid(lr.maxIter, list(settings.max_iters)).build()
-    folded = with_folds(train, keys, settings.num_folds, settings.seed)
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
-                        evaluator=weighted_f1_evaluator(label_col), numFolds=settings.num_folds,
-                        foldCol="fold", parallelism=settings.parallelism, seed=settings.seed)
-    return cv.fit(folded)
+    return tune(lr, grid, train, keys, label_col, settings)
 
 
 def cv_summary(model: CrossValidatorModel) -> list[tuple[int, float, bool]]:

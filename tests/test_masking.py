@@ -140,3 +140,10 @@ def test_privacy_audit_counts_clear_values(spark):
         "full_name string, email string, cpf string, cnpj string, phone string, amount string")
     got = {r.column_name: (r.n_values, r.n_clear) for r in privacy_audit(df).collect()}
     assert got == {c: (2, 1) for c in ("full_name", "email", "cpf", "cnpj", "phone", "amount")}
+
+
+def test_strict_cpf_stars_values_left_in_clear(spark):
+    # Made-up tax ids for the test.
+    df = spark.createDataFrame([("1234567890",), ("123.456.789-00",), ("N/A",)], "v string")
+    got = [r[0] for r in df.select(mk.mask_cpf("v", strict=True)).collect()]
+    assert got == ["**********", "***.***.789-**", "N/A"]

@@ -77,3 +77,15 @@ def test_separable_set_is_learned(spark, separable, tmp_path):
     assert all(abs(r.s - 1.0) < 1e-6 for r in probs.collect())
     rows = md.coefficient_rows(md.best_model(cv))
     assert len(rows) == 251 and {f for _, f, _ in rows} == set(range(-1, 250))
+
+
+def test_generic_tuning_with_other_estimator(spark, separable):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    nb = NaiveBayes(featuresCol="features", labelCol="label")
+    grid = ParamGridBuilder().addGrid(nb.smoothing, [0.5, 1.0]).build()
+    train, test = md.train_test(separable, ["review_id"])
+    cv = md.tune(nb, grid, train, ["review_id"])
+    assert len(cv.avgMetrics) == 2
+    assert md.accuracy_table(cv.transform(test)).first().accuracy >= 95.0

@@ -83,3 +83,9 @@ def test_tokenize_of_blank_is_empty(spark):
     df = spark.createDataFrame([("",), (" ",)], "t string")
     assert [r[0] for r in df.select(tx.tokenize("t")).collect()] == [[], []]
     assert df.select(F.size(tx.tokenize("t"))).collect()[0][0] == 0
+
+
+def test_per_tag_stripping_keeps_text_between_tags(spark):
+    df = spark.createDataFrame([("Good.<br />Lost text<br />End",)], "t string")
+    r = df.select(tx.strip_markup("t").alias("greedy"), tx.strip_markup("t", per_tag=True).alias("tags")).first()
+    assert (r.greedy, r.tags) == ("Good.End", "Good.Lost textEnd")
