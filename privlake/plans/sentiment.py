@@ -49,6 +49,9 @@ class SentimentSettings:
     tuning: md.TuningSettings = field(default_factory=md.TuningSettings)
     split_seed: int = md.SPLIT_SEED
     train_fraction: float = md.TRAIN_FRACTION
+    # Fit IDF, Word2Vec and the scaler on the training part only, so that
+    # held-out rows do not inform the features (the default fits on all rows).
+    fit_on_train_only: bool = False
 
 
 def kept_tokens(df: DataFrame, keys=REVIEW_KEYS) -> DataFrame:
@@ -70,20 +73,27 @@ def labelled_tokens(df: DataFrame, indexer: StringIndexerModel | None = None,
 def feature_set_builders(tokens: DataFrame, settings: SentimentSettings = SentimentSettings(),
                          keys=REVIEW_KEYS) -> dict:
     """Callables building each feature set over one token table.  IDF,
-    Word2Vec and the scaler are fitted inside them, on all rows given (before
-    any split), so independent sets can be built concurrently."""
+    Word2Vec and the scaler are fitted inside them - on all rows given, or
+    on the training part with ``settings.fit_on_train_only`` - so independent
+    sets can be built concurrently."""
+
+    def fit_rows(df: DataFrame) -> DataFrame:
+        if not settings.fit_on_train_only:
+            return df
+        return df.where(md.split_part(keys, settings.split_seed, settings.train_fraction) == "train")
 
     def hashed_tf() -> DataFrame:
         return ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features)
 
     def tf_idf() -> DataFrame:
         tf = ft.hashed_term_counts(tokens, "tokens", "rawfeatures", settings.num_features)
-        return ft.fit_idf(tf, "rawfeatures", "features").transform(tf)
+        return ft.fit_idf(fit_rows(tf), "rawfeatures", "features").transform(tf)
 
     def word2vec() -> DataFrame:
-        model = ft.fit_word2vec(tokens, "tokens", "w2v", settings.word2vec)
-        return ft.minmax_scaled(model.transform(tokens), "w2v", "features").select(
-            *keys, "sentiment", "label", "features")
+        model = ft.fit_word2vec(fit_rows(tokens), "tokens", "w2v", settings.word2vec)
+        vectors = model.transform(tokens)
+        scaler = ft.MinMaxScaler(inputCol="w2v", outputCol="features").fit(fit_rows(vectors))
+        return scaler.transform(vectors).select(*keys, "sentiment", "label", "features")
 
     return {"hashed_tf": hashed_tf, "tf_idf": tf_idf, "word2vec": word2vec}
 

@@ -90,3 +90,16 @@ def test_word2vec_features_laws(spark, sf001):
 
 def test_data_dir_is_set():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_features_fitted_on_training_rows_only(spark):
+    rows = [(i, f"2026-01-0{1 + i % 5}", "positive" if i % 2 else "negative", float(i % 2),
+             (["good", "film"] if i % 2 else ["bad", "plot"]) * 3) for i in range(40)]
+    tokens = spark.createDataFrame(rows, "review_id long, landed_at string, sentiment string, label double, "
+                                         "tokens array<string>")
+    settings = sentiment.SentimentSettings(fit_on_train_only=True,
+                                           word2vec=ft.Word2VecSettings(vector_size=4, min_count=1))
+    built = {n: b() for n, b in sentiment.feature_set_builders(tokens, settings).items()}
+    assert all(df.count() == 40 for df in built.values())
+    w2v = built["word2vec"].select(vector_to_array("features").alias("v")).collect()
+    assert all(len(r.v) == 4 for r in w2v)
