@@ -22,7 +22,7 @@ def spark():
     from pyspark.sql import SparkSession
 
     checkpoint = tempfile.mkdtemp(prefix="privlake-tests-")
-    session = (SparkSession.builder.master("local[4]").appName("privlake-tests")
+    session = (SparkSession.builder.master("local[*]").appName("privlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
