@@ -59,3 +59,40 @@ def test_period_start_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert micros == int((T0 + dt.timedelta(seconds=300)).timestamp()) * 1_000_000
+
+
+def _python_alarm(rows, seconds, stat, threshold):
+    import math
+    from collections import defaultdict
+
+    groups = defaultdict(list)
+    for r in set(rows):
+        ts, metric, dim, value = r[0], r[1], r[2], r[3]
+        if metric != "failed_tasks" or value is None or math.isnan(value):
+            continue
+        start = int(ts.timestamp()) // seconds * seconds
+        groups[(dim, start)].append(value)
+    out = {}
+    for key, vals in groups.items():
+        v = sum(vals) if stat == "sum" else sum(vals) / len(vals)
+        if v >= threshold:
+            out[key] = (len(vals), round(v, 9))
+    return out
+
+
+def test_sum_alarm_matches_brute_force(spark):
+    import random
+
+    # Made-up monitoring points: repeats, NULL and NaN values, two dimensions.
+    rnd = random.Random(7)
+    rows = []
+    for _ in range(400):
+        ts = T0 + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600))
+        value = rnd.choice([0.0, 0.0, 0.25, 0.5, 1.0, None, float("nan")])
+        rows.append((ts, "failed_tasks", rnd.choice(["a", "b"]), value, "n", ts))
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(r.dimension, int(r.period_start.replace(tzinfo=dt.timezone.utc).timestamp())):
+           (r.n_points, round(r.total, 9))
+           for r in al.as_timestamp(al.breaching_periods(df, al.FAILED_TASKS)).collect()}
+    assert got == _python_alarm(rows, 300, "sum", 1.0)
