@@ -46,3 +46,17 @@ def test_latest_per_key_picks_greatest_order(spark):
                                "k int, t int, s int, v string")
     got = {r.k: r.v for r in quality.latest_per_key(df, ["k"], ["t", "s"]).collect()}
     assert got == {1: "c", 2: "d"}
+
+
+def test_latest_per_key_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(rnd.randrange(20), rnd.randrange(5), i, f"v{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, t int, s int, v string").repartition(7)
+    expected = {}
+    for k, t, s, v in rows:
+        if k not in expected or (t, s) > expected[k][:2]:
+            expected[k] = (t, s, v)
+    got = {r.k: (r.t, r.s, r.v) for r in quality.latest_per_key(df, ["k"], ["t", "s"]).collect()}
+    assert got == expected
