@@ -96,3 +96,25 @@ def test_sum_alarm_matches_brute_force(spark):
            (r.n_points, round(r.total, 9))
            for r in al.as_timestamp(al.breaching_periods(df, al.FAILED_TASKS)).collect()}
     assert got == _python_alarm(rows, 300, "sum", 1.0)
+
+
+def test_transitions_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    n_periods = 60
+    hot = sorted({(d, rnd.randrange(n_periods)) for d in "xy" for _ in range(25)})
+    df = spark.createDataFrame([(d, int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + p * 300_000_000)
+                                for d, p in hot], "dimension string, period_us long")
+    end = T0.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=300 * n_periods)
+    got = sorted((r.dimension, r.period_start, r.new_state)
+                 for r in al.as_timestamp(al.state_changes(df, 300, end)).collect())
+    expected = []
+    for d in "xy":
+        state = "OK"
+        for p in range(n_periods):
+            new = "ALARM" if (d, p) in set(hot) else "OK"
+            if new != state:
+                expected.append((d, _ts(300 * p), new))
+            state = new
+    assert got == sorted(expected)
