@@ -147,3 +147,22 @@ def test_strict_cpf_stars_values_left_in_clear(spark):
     df = spark.createDataFrame([("1234567890",), ("123.456.789-00",), ("N/A",)], "v string")
     got = [r[0] for r in df.select(mk.mask_cpf("v", strict=True)).collect()]
     assert got == ["**********", "***.***.789-**", "N/A"]
+
+
+def _python_phone(text):
+    import unicodedata
+
+    d = "".join(ch for ch in text if ch in "0123456789")
+    if len(d) == 11:
+        return f"({d[:2]}) ****-{d[-4:]}"
+    if len(d) == 10:
+        return f"({d[:2]}) ***-{d[-4:]}"
+    return "".join("*" if unicodedata.category(ch) == "Nd" else ch for ch in text)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789()+- ٢٣x", max_size=16), min_size=1, max_size=12))
+def test_phone_mask_matches_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for r in df.select("v", mk.mask_phone("v").alias("m")).collect():
+        assert r.m == _python_phone(r.v), r.v
