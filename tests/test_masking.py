@@ -166,3 +166,12 @@ def test_phone_mask_matches_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     for r in df.select("v", mk.mask_phone("v").alias("m")).collect():
         assert r.m == _python_phone(r.v), r.v
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.-/ ٢A", max_size=16), min_size=1, max_size=12))
+def test_cpf_mask_matches_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for r in df.select("v", mk.mask_cpf("v").alias("m")).collect():
+        d = "".join(ch for ch in r.v if ch in "0123456789")
+        assert r.m == (f"***.***.{d[6:9]}-**" if len(d) == 11 else r.v), r.v
