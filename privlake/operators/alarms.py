@@ -44,9 +44,6 @@ FAILED_TASKS = AlarmRule("failed_tasks", "sum", 300, ">=", 1.0)
 NO_NEW_OBJECTS = AlarmRule("object_count", "average", 86_400, "<=", 0.0, missing_is_breach=True)
 CLUSTER_BACKLOG = AlarmRule("pending_nodes", "average", 600, ">=", 2.0)
 
-WINDOW_START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-WINDOW_END = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-
 
 def _micros(value: dt.datetime) -> int:
     return int(value.timestamp()) * MICROS_PER_SECOND + value.microsecond
@@ -90,7 +87,7 @@ def _stat_col(rule: AlarmRule) -> str:
 
 
 def breaching_periods(points: DataFrame, rule: AlarmRule,
-                      start: dt.datetime = WINDOW_START, end: dt.datetime = WINDOW_END) -> DataFrame:
+                      start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Periods with data that breach a rule whose missing data is not a breach."""
     stats = period_stats(valid_points(points, rule.metric), rule.period_seconds, ("dimension",), start, end)
     return stats.where(rule.breached(F.col(_stat_col(rule))))
@@ -106,8 +103,7 @@ def period_grid(dimensions: DataFrame, seconds: int, start: dt.datetime, end: dt
     return offsets.select("dimension", (F.lit(first) + F.col("k").cast("long") * F.lit(step)).alias("period_us"))
 
 
-def period_states(points: DataFrame, rule: AlarmRule, start: dt.datetime = WINDOW_START,
-                  end: dt.datetime = WINDOW_END) -> DataFrame:
+def period_states(points: DataFrame, rule: AlarmRule, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """State of every period of every dimension that has points of the metric.
 
     Periods without valid points are ``ALARM`` when the rule treats missing
@@ -125,12 +121,12 @@ def period_states(points: DataFrame, rule: AlarmRule, start: dt.datetime = WINDO
                          "total", "average", state.alias("state"))
 
 
-def state_changes(breaching: DataFrame, seconds: int, end: dt.datetime = WINDOW_END) -> DataFrame:
+def state_changes(breaching: DataFrame, seconds: int, end: dt.datetime | None = None) -> DataFrame:
     """Notifications of a rule whose missing data is OK: ``ALARM`` at the first
     period of each run of breaching periods and ``OK`` at the period after it.
 
     Only breaching periods are examined; a run ends when the next breaching
-    period is not adjacent.  The window per dimension holds at most one row
+    period is not adjacent.  No recovery is told of at ``end`` or later.  The window per dimension holds at most one row
     per period of the evaluated range.
     """
     step = seconds * MICROS_PER_SECOND
@@ -141,9 +137,10 @@ def state_changes(breaching: DataFrame, seconds: int, end: dt.datetime = WINDOW_
         F.lead("period_us").over(w).alias("next_us"))
     starts = marked.where(F.col("prev_us").isNull() | (F.col("prev_us") != F.col("period_us") - step)) \
         .select("dimension", F.col("period_us"), F.lit("ALARM").alias("new_state"))
-    stops = marked.where((F.col("next_us").isNull() | (F.col("next_us") != F.col("period_us") + step))
-                         & (F.col("period_us") + step < F.lit(_micros(end)))) \
+    stops = marked.where(F.col("next_us").isNull() | (F.col("next_us") != F.col("period_us") + step)) \
         .select("dimension", (F.col("period_us") + step).alias("period_us"), F.lit("OK").alias("new_state"))
+    if end is not None:
+        stops = stops.where(F.col("period_us") < F.lit(_micros(end)))
     return starts.unionByName(stops)
 
 

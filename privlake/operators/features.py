@@ -91,14 +91,15 @@ class Word2VecSettings:
     min_count: int = W2V_MIN_COUNT
     window: int = W2V_WINDOW
     seed: int = DEFAULT_SEED
-    num_partitions: int = 1
+    num_partitions: int = 8
     max_iter: int = 1
     step_size: float = 0.025
 
 
 def fit_word2vec(df: DataFrame, tokens_col: str = "tokens", out_col: str = "w2v",
                  settings: Word2VecSettings = Word2VecSettings()) -> Word2VecModel:
-    """Skip-gram vectors.  The vocabulary (words seen ``min_count`` times) and
+    """Skip-gram vectors, trained on ``num_partitions`` parts side by side whose
+    vectors are merged after each pass.  The vocabulary (words seen ``min_count`` times) and
     its vectors are held by the driver and broadcast to score rows, so
     ``min_count`` bounds the model size."""
     return Word2Vec(vectorSize=settings.vector_size, minCount=settings.min_count,

@@ -7,10 +7,11 @@ data happens to be partitioned, so reruns and restarts see the same parts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, NaiveBayes,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -45,17 +46,6 @@ def train_test(df: DataFrame, keys: Sequence[str], seed: int = SPLIT_SEED,
     return df.where(part == "train"), df.where(part == "test")
 
 
-ROWS_PER_PARTITION = 100_000
-
-
-def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce a training set to about ``rows_per_partition`` rows per
-    partition.  Iterative fitters run one job per iteration, so on small sets
-    per-task overhead dominates; large sets keep their partitioning."""
-    target = max(1, -(-n_rows // rows_per_partition))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
-
-
 def with_folds(df: DataFrame, keys: Sequence[str], num_folds: int = NUM_FOLDS,
                seed: int = SPLIT_SEED, fold_col: str = "fold") -> DataFrame:
     """Add a fold number in [0, num_folds) from a hash independent of the split."""
@@ -103,6 +93,15 @@ def tune_logistic_regression(train: DataFrame, keys: Sequence[str], features_col
     return tune(lr, grid, train, keys, label_col, settings)
 
 
+def default_classifiers(settings: TuningSettings = TuningSettings()) -> dict[str, Callable]:
+    """Functions of (training rows, keys) that fit one classifier each, by name."""
+    return {
+        "LogisticRegression": lambda train, keys: tune_logistic_regression(train, keys, settings=settings),
+        "NaiveBayes": lambda train, keys: NaiveBayes(modelType="multinomial").fit(train),
+        "RandomForestClassifier": lambda train, keys: RandomForestClassifier(seed=settings.seed).fit(train),
+    }
+
+
 def cv_summary(model: CrossValidatorModel) -> list[tuple[int, float, bool]]:
     """(max_iter, average metric, chosen) per candidate of a fitted search."""
     metrics = list(model.avgMetrics)
@@ -144,11 +143,15 @@ def confusion_counts(pred: DataFrame, label_col: str = "label",
     return pred.groupBy(label_col, prediction_col).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def accuracy(label_col: str = "label", prediction_col: str = "prediction") -> Column:
+    """Percent of rows predicted correctly, from whole counts: 29 of 100 is 29.0."""
+    return F.lit(100.0) * F.count_if(F.col(label_col) == F.col(prediction_col)) / F.count(F.lit(1))
+
+
 def accuracy_table(pred: DataFrame, label_col: str = "label",
                    prediction_col: str = "prediction") -> DataFrame:
     """One row: accuracy in percent and its five-character report text."""
-    correct = (F.col(label_col) == F.col(prediction_col)).cast("double")
-    acc = pred.agg((F.lit(100.0) * F.avg(correct)).alias("accuracy"))
+    acc = pred.agg(accuracy(label_col, prediction_col).alias("accuracy"))
     return acc.select("accuracy", truncate_score("accuracy").alias("result"))
 
 

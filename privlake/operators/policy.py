@@ -66,13 +66,13 @@ def apply_mask_policy(df: DataFrame, policy: Mapping[str, str] | Iterable[tuple[
 
 
 def policy_entries(policy_df: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Enabled entries per policy from a policy table (policy_name, column_name,
+    """Enabled entries of every policy, none for one that is all disabled, from a policy table (policy_name, column_name,
     kind, enabled).  A policy table is configuration: small and bounded, so it
     is read to the driver once to build the projection."""
-    rows = (policy_df.where(F.col("enabled"))
-            .select("policy_name", "column_name", "kind").distinct()
+    rows = (policy_df.select("policy_name", "column_name", "kind", "enabled").distinct()
             .orderBy("policy_name", "column_name", "kind").collect())
-    out: dict[str, list[tuple[str, str]]] = {}
+    out: dict[str, list[tuple[str, str]]] = {r.policy_name: [] for r in rows}
     for r in rows:
-        out.setdefault(r.policy_name, []).append((r.column_name, r.kind))
+        if r.enabled:
+            out[r.policy_name].append((r.column_name, r.kind))
     return out

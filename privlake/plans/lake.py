@@ -46,7 +46,7 @@ def reviews_to_processed(spark: SparkSession, landed: DataFrame, out_path: str)
     kept = quality.drop_null_rows(landed, REQUIRED)
     latest = quality.latest_per_key(kept, ["review_id"], ["landed_at"])
     out = latest.withColumns({"review": tx.clean_text("review"), "landed_date": utc_date("landed_at")})
-    out.write.mode("overwrite").partitionBy("landed_date").parquet(out_path)
+    out.hint("rebalance", "landed_date").write.mode("overwrite").partitionBy("landed_date").parquet(out_path)
     written = spark.read.parquet(out_path)
     m = quality.row_counts(landed, REQUIRED).first()
     counts = {"rows_read": m["rows_in"], "dropped_nulls": m["rows_in"] - m["rows_kept"]}

@@ -4,6 +4,8 @@ roll-up and arrival-lateness figures."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,32 +15,36 @@ from privlake.operators import quality
 from privlake.session import read_table
 
 
+#: The quarter that the alarm reports evaluate.
+QUARTER = (dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
+
+
 def metric_points(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "metric_points")
 
 
 def failure_alarm(spark: SparkSession, root: str) -> DataFrame:
     """5-minute periods whose summed failed tasks reach 1, per job."""
-    hot = al.breaching_periods(metric_points(spark, root), al.FAILED_TASKS)
+    hot = al.breaching_periods(metric_points(spark, root), al.FAILED_TASKS, *QUARTER)
     return al.as_timestamp(hot).select("dimension", "period_start", "n_points", "total")
 
 
 def backlog_alarm(spark: SparkSession, root: str) -> DataFrame:
     """10-minute periods whose average pending nodes reach 2, per cluster."""
-    hot = al.breaching_periods(metric_points(spark, root), al.CLUSTER_BACKLOG)
+    hot = al.breaching_periods(metric_points(spark, root), al.CLUSTER_BACKLOG, *QUARTER)
     return al.as_timestamp(hot).select("dimension", "period_start", "n_points", "average")
 
 
 def freshness_alarm(spark: SparkSession, root: str) -> DataFrame:
     """Daily state of the no-new-data alarm per bucket; a day without data alarms."""
-    states = al.period_states(metric_points(spark, root), al.NO_NEW_OBJECTS)
+    states = al.period_states(metric_points(spark, root), al.NO_NEW_OBJECTS, *QUARTER)
     return al.as_timestamp(states).select("dimension", "period_start", "n_points", "average", "state")
 
 
 def alarm_transitions(spark: SparkSession, root: str) -> DataFrame:
     """When each job's failure alarm fires and recovers."""
-    hot = al.breaching_periods(metric_points(spark, root), al.FAILED_TASKS)
-    changes = al.state_changes(hot, al.FAILED_TASKS.period_seconds)
+    hot = al.breaching_periods(metric_points(spark, root), al.FAILED_TASKS, *QUARTER)
+    changes = al.state_changes(hot, al.FAILED_TASKS.period_seconds, QUARTER[1])
     return al.as_timestamp(changes).select("dimension", "period_start", "new_state")
 
 
@@ -61,7 +67,7 @@ def alarm_state_history(spark: SparkSession, root: str) -> DataFrame:
     pts = metric_points(spark, root)
     parts = []
     for name, rule in RULES.items():
-        states = al.period_states(pts, rule)
+        states = al.period_states(pts, rule, *QUARTER)
         value = F.col("total") if rule.statistic == "sum" else F.col("average")
         parts.append(al.as_timestamp(states).select(
             F.lit(name).alias("rule"), "dimension", "period_start", "n_points",

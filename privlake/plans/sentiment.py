@@ -32,7 +32,8 @@ from privlake.operators import features as ft
 from privlake.operators import labels as lb
 from privlake.operators import models as md
 from privlake.plans.reviews import append_run_metrics, feature_job_metrics_rows, kept_reviews
-from privlake.session import new_work_dir, read_table, spread
+from privlake.session import new_work_dir, read_table
+from privlake.sources.csv import read_review_csv
 
 log = logging.getLogger("privlake.sentiment")
 
@@ -54,10 +55,16 @@ class SentimentSettings:
     fit_on_train_only: bool = False
 
 
+def _tokens():
+    """Content words of a review; none for a NULL one, because Spark may compute
+    features before it drops such rows."""
+    return tx.content_words(F.coalesce("review", F.lit(""))).alias("tokens")
+
+
 def kept_tokens(df: DataFrame, keys=REVIEW_KEYS) -> DataFrame:
     """Kept rows with content-word ``tokens`` (no label; no indexing job)."""
     kept = kept_reviews(df).select(*keys, "sentiment", "review")
-    return spread(kept).select(*keys, "sentiment", tx.content_words("review").alias("tokens"))
+    return kept.select(*keys, "sentiment", _tokens())
 
 
 def labelled_tokens(df: DataFrame, indexer: StringIndexerModel | None = None,
@@ -65,8 +72,7 @@ def labelled_tokens(df: DataFrame, indexer: StringIndexerModel | None = None,
     """Kept rows with ``label`` and content-word ``tokens``."""
     kept = kept_reviews(df).select(*keys, "sentiment", "review")
     indexer = indexer or lb.fit_label_indexer(kept, "sentiment", "label")
-    out = indexer.transform(spread(kept)).select(
-        *keys, "sentiment", "label", tx.content_words("review").alias("tokens"))
+    out = indexer.transform(kept).select(*keys, "sentiment", "label", _tokens())
     return out, indexer
 
 
@@ -118,7 +124,7 @@ def write_feature_set(df: DataFrame, path: str) -> None:
 
 def build_feature_sets(spark: SparkSession, reviews_df: DataFrame, out_root: str,
                        settings: SentimentSettings = SentimentSettings(), run_id: str | None = None,
-                       keys=REVIEW_KEYS, model_root: str | None = None):
+                       keys=REVIEW_KEYS, model_root: str | None = None, classifiers: dict | None = None):
     """Profile, clean, tokenise and write the three feature sets under
     ``out_root``; returns their paths.  Logged figures are appended to
     ``out_root/run_metrics``.
@@ -145,7 +151,7 @@ def build_feature_sets(spark: SparkSession, reviews_df: DataFrame, out_root: str
             log.info("feature job %s: wrote %s to %s", run_id, name, path)
             if model_root is None:
                 return path, None
-            return path, tune_and_evaluate(spark.read.parquet(path), name, model_root, settings, keys)
+            return path, evaluate_classifiers(spark.read.parquet(path), name, model_root, classifiers, settings, keys)
         return run
 
     try:
@@ -155,29 +161,30 @@ def build_feature_sets(spark: SparkSession, reviews_df: DataFrame, out_root: str
     paths = {name: done[name][0] for name in FEATURE_SETS}
     if model_root is None:
         return paths
-    return paths, [done[name][1] for name in FEATURE_SETS]
+    return paths, [result for name in FEATURE_SETS for result in done[name][1]]
 
 
-def tune_and_evaluate(set_df: DataFrame, name: str, model_root: str,
-                      settings: SentimentSettings = SentimentSettings(), keys=REVIEW_KEYS) -> dict:
-    """Split, tune, save ``model_root/<classifier>_<name>`` and evaluate."""
+def evaluate_classifiers(set_df: DataFrame, name: str, model_root: str, classifiers: dict | None = None,
+                         settings: SentimentSettings = SentimentSettings(), keys=REVIEW_KEYS) -> list[dict]:
+    """Split once, then fit, save as ``model_root/<classifier>_<name>`` and
+    evaluate each classifier: functions of (training rows, keys) by name."""
+    classifiers = classifiers or {CLASSIFIER: md.default_classifiers(settings.tuning)[CLASSIFIER]}
     train, test = md.train_test(set_df, keys, settings.split_seed, settings.train_fraction)
-    n_train = train.count()
-    train = md.right_sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select(*keys, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
     try:
-        cv = md.tune_logistic_regression(train, keys, "features", "label", settings.tuning)
+        n_train = train.count()
+        for classifier, fit in classifiers.items():
+            model = fit(train, keys)
+            path = f"{model_root}/{classifier}_{name}"
+            model.write().overwrite().save(path)
+            stats = model.transform(test).agg(F.count(F.lit(1)).alias("n_test"), md.accuracy().alias("accuracy")).first()
+            log.info("%s on %s: accuracy %s (train %d, test %d)", classifier, name, stats.accuracy, n_train, stats.n_test)
+            results.append({"feature_set": name, "classifier": classifier, "accuracy": stats.accuracy,
+                            "n_train": n_train, "n_test": stats.n_test, "model_path": path, "model": model})
     finally:
         train.unpersist()
-    path = f"{model_root}/{CLASSIFIER}_{name}"
-    cv.write().overwrite().save(path)
-    pred = cv.transform(test)
-    stats = pred.agg(F.count(F.lit(1)).alias("n_test"),
-                     (F.lit(100.0) * F.avg((F.col("label") == F.col("prediction")).cast("double")))
-                     .alias("accuracy")).first()
-    log.info("%s on %s: accuracy %s (train %d, test %d)", CLASSIFIER, name, stats.accuracy,
-             n_train, stats.n_test)
-    return {"feature_set": name, "classifier": CLASSIFIER, "accuracy": stats.accuracy,
-            "n_train": n_train, "n_test": stats.n_test, "model_path": path, "model": cv}
+    return results
 
 
 RESULT_SCHEMA = T.StructType([
@@ -195,23 +202,34 @@ def results_table(spark: SparkSession, results: list[dict]) -> DataFrame:
                      "n_train", "n_test")
 
 
-def compare_models(spark: SparkSession, set_paths: dict[str, str], model_root: str,
+def compare_models(spark: SparkSession, set_paths: dict[str, str], model_root: str, classifiers: dict | None = None,
                    settings: SentimentSettings = SentimentSettings(), keys=REVIEW_KEYS) -> DataFrame:
-    """Tune, save and evaluate one classifier per written feature set."""
-    tasks = {name: (lambda n=name, p=p: tune_and_evaluate(spark.read.parquet(p), n, model_root, settings, keys))
+    """Fit, save and evaluate classifiers on each written feature set."""
+    tasks = {name: (lambda n=name, p=p: evaluate_classifiers(spark.read.parquet(p), n, model_root, classifiers,
+                                                             settings, keys))
              for name, p in set_paths.items()}
     done = run_concurrently(tasks)
-    return results_table(spark, [done[name] for name in set_paths])
+    return results_table(spark, [result for name in set_paths for result in done[name]])
+
+
+def read_reviews(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Landed reviews from Parquet, or from headed CSV exports with ``review``
+    and ``sentiment`` only.  Exports have no ids: a hash of the record takes
+    their place, so that a record is in the same part of every split."""
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    return read_review_csv(spark, path).select(
+        F.xxhash64("review", "sentiment").alias("review_id"), F.lit(None).cast("timestamp").alias("landed_at"),
+        "review", "sentiment")
 
 
 def sentiment_job(spark: SparkSession, input_path: str, output_root: str,
-                  settings: SentimentSettings = SentimentSettings()) -> DataFrame:
-    """Feature sets and tuned models from landed reviews (Parquet) under
-    ``output_root``; returns the comparison table."""
+                  settings: SentimentSettings = SentimentSettings(), file_format: str = "parquet") -> DataFrame:
+    """Feature sets and tuned models from landed reviews under ``output_root``;
+    returns the comparison table."""
     log.info("sentiment job: reading %s", input_path)
-    reviews_df = spark.read.parquet(input_path)
-    _, results = build_feature_sets(spark, reviews_df, f"{output_root}/features", settings,
-                                    model_root=f"{output_root}/output")
+    _, results = build_feature_sets(spark, read_reviews(spark, input_path, file_format), f"{output_root}/features",
+                                    settings, model_root=f"{output_root}/output")
     return results_table(spark, results)
 
 
@@ -237,6 +255,43 @@ def compare_models_query(spark: SparkSession, root: str) -> DataFrame:
     return results_table(spark, results)
 
 
+def compare_classifiers_query(spark: SparkSession, root: str) -> DataFrame:
+    """Three kinds of classifier on each feature set, on the same split."""
+    out = new_work_dir(spark, "compare-classifiers")
+    _, results = build_feature_sets(spark, _reviews(spark, root), f"{out}/features", model_root=f"{out}/output",
+                                    classifiers=md.default_classifiers())
+    return results_table(spark, results)
+
+
+def model_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How much one more occurrence of each review word moves the saved
+    hashed-TF model's log-odds from 'negative' to 'positive'."""
+    out = new_work_dir(spark, "word-weights")
+    tokens, indexer = labelled_tokens(_reviews(spark, root))
+    hashed = ft.hashed_term_counts(tokens, "tokens", "features")
+    (result,) = evaluate_classifiers(hashed, "hashed_tf", f"{out}/output")
+    indexer.write().overwrite().save(f"{out}/output/label_index")
+    return word_weights(tokens, result["model_path"], f"{out}/output/label_index")
+
+
+def word_weights(tokens: DataFrame, model_path: str, labels_path: str) -> DataFrame:
+    """``word``, ``bucket``, ``n_reviews`` and ``weight`` of every word of the
+    token lists under a saved model; no weight where it lacks either label."""
+    model = CrossValidatorModel.load(model_path).bestModel
+    labels = StringIndexerModel.load(labels_path).labels
+    matrix = model.coefficientMatrix.toArray()
+    per_class = matrix if len(matrix) > 1 else [-matrix[0] / 2, matrix[0] / 2]
+    known = "positive" in labels and "negative" in labels and len(labels) <= max(2, len(matrix))
+    weights = ([float(w) for w in per_class[labels.index("positive")] - per_class[labels.index("negative")]]
+               if known else [None] * matrix.shape[1])
+    words = (tokens.select(F.explode(F.array_distinct("tokens")).alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews")))
+    hashed = ft.hashed_term_counts(words.withColumn("one", F.array("word")), "one", "vector", matrix.shape[1])
+    bucket = F.array_position(vector_to_array("vector"), F.lit(1.0)).cast("int") - 1
+    return hashed.select("word", bucket.alias("bucket"), "n_reviews",
+                         F.get(F.array(*(F.lit(w).cast("double") for w in weights)), bucket).alias("weight"))
+
+
 def sentiment_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """The whole job on the landed reviews, writing under a fresh output root."""
     from privlake.session import table_path
@@ -260,7 +315,7 @@ def hashed_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """Term counts weighted by inverse document frequency over all kept reviews."""
-    hashed = _unlabelled_hashed(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = _unlabelled_hashed(spark, root)
     idf_model = ft.fit_idf(hashed, "features", "tfidf")
     return hashed.select("review_id", ft.weighted_map(ft.vector_to_map("features"), idf_model).alias("features"))
 
@@ -281,6 +336,7 @@ def word2vec_features(spark: SparkSession, root: str) -> DataFrame:
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     model = ft.fit_word2vec(tokens, "tokens", "w2v")
     scaled = ft.minmax_scaled(model.transform(tokens), "w2v", "scaled")
+    tokens.unpersist()
     return scaled.select("review_id", "label", vector_to_array("scaled").alias("features"))
 
 
@@ -297,34 +353,37 @@ def review_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tuned_hashed_tf(spark, root, settings: SentimentSettings = SentimentSettings()):
-    hashed, indexer = hashed_tf_set(spark, root, settings)
-    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    """The hashed-TF set, its test part and the model tuned on the rest."""
+    hashed, _ = hashed_tf_set(spark, root, settings)
     train, test = md.train_test(hashed, REVIEW_KEYS, settings.split_seed, settings.train_fraction)
-    train = md.right_sized(train, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
-    cv = md.tune_logistic_regression(train, REVIEW_KEYS, "features", "label", settings.tuning)
-    return hashed, train, test, cv, indexer
+    train = train.select(*REVIEW_KEYS, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return hashed, test, md.tune_logistic_regression(train, REVIEW_KEYS, "features", "label", settings.tuning)
+    finally:
+        train.unpersist()
 
 
 def default_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     """A default logistic regression fitted on hashed counts of the training
     rows, scoring the test rows."""
     hashed, _ = hashed_tf_set(spark, root)
-    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = md.train_test(hashed, REVIEW_KEYS)
-    model = md.logistic_regression().fit(md.right_sized(train, train.count()))
+    model = md.logistic_regression().fit(train.select("label", "features"))
     return model.transform(test).select("review_id", "label", "prediction",
                                         vector_to_array("probability").alias("probability"))
 
 
 def cross_validation_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Average 2-fold weighted F1 of each maxIter candidate and the choice."""
-    _, _, _, cv, _ = _tuned_hashed_tf(spark, root)
+    """Average 2-fold weighted F1 of each maxIter candidate and the choice; the
+    winner, refitted on all training rows, is saved."""
+    _, _, cv = _tuned_hashed_tf(spark, root)
+    cv.bestModel.write().overwrite().save(f"{new_work_dir(spark, 'cross-validate')}/output/{CLASSIFIER}_hashed_tf")
     return spark.createDataFrame(md.cv_summary(cv), "max_iter int, avg_f1 double, chosen boolean")
 
 
 def held_out_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Raw scores, probabilities and predictions of the tuned model on test rows."""
-    _, _, test, cv, _ = _tuned_hashed_tf(spark, root)
+    _, test, cv = _tuned_hashed_tf(spark, root)
     return cv.transform(test).select(
         "review_id", "label", vector_to_array("rawPrediction").alias("raw"),
         vector_to_array("probability").alias("probability"), "prediction")
@@ -332,7 +391,7 @@ def held_out_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient matrix and intercepts of the tuned model as rows."""
-    _, _, _, cv, _ = _tuned_hashed_tf(spark, root)
+    _, _, cv = _tuned_hashed_tf(spark, root)
     model = md.best_model(cv)
     rows = md.coefficient_rows(model)
     if model.numClasses > 2:
@@ -342,12 +401,13 @@ def model_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Tune, save and score one classifier on the hashed-TF set: one result row."""
-    hashed, train, test, cv, _ = _tuned_hashed_tf(spark, root)
+    _, test, cv = _tuned_hashed_tf(spark, root)
     out = new_work_dir(spark, "train-and-evaluate")
     cv.write().overwrite().save(f"{out}/output/{CLASSIFIER}_hashed_tf")
-    pred = cv.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
+    pred = cv.transform(test).select("label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
     acc = md.accuracy_table(pred).first()
     f1 = md.weighted_f1_table(pred).first()
+    pred.unpersist()
     df = spark.createDataFrame([(CLASSIFIER, "hashed_tf", acc.accuracy, f1.f1)],
                                "classifier string, feature_set string, accuracy double, f1 double")
     return df.select("classifier", "feature_set", "accuracy", "f1", truncate_score("accuracy").alias("result"))
@@ -356,7 +416,7 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Save the tuned model over an existing one, reload it, and predict every
     row with both the in-memory and the reloaded model."""
-    hashed, _, _, cv, _ = _tuned_hashed_tf(spark, root)
+    hashed, _, cv = _tuned_hashed_tf(spark, root)
     path = f"{new_work_dir(spark, 'model-save')}/output/{CLASSIFIER}_hashed_tf"
     cv.write().overwrite().save(path)
     cv.write().overwrite().save(path)
@@ -374,14 +434,13 @@ def score_reviews(spark: SparkSession, new_reviews: DataFrame, model_path: str,
     predictions to ``predictions_path``."""
     model = CrossValidatorModel.load(model_path).bestModel
     indexer = StringIndexerModel.load(labels_path)
-    rows = spread(new_reviews.where(F.col("review").isNotNull()).select("review_id", "landed_at", "review"))
-    tokens = rows.select("review_id", "landed_at", tx.content_words("review").alias("tokens"))
+    rows = new_reviews.where(F.col("review").isNotNull())
+    tokens = rows.select("review_id", "landed_at", _tokens())
     feats = ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features)
     scored = model.transform(feats)
     named = IndexToString(inputCol="prediction", outputCol="sentiment_predicted",
                           labels=indexer.labels).transform(scored)
-    out = named.select("review_id", "landed_at", "prediction", "sentiment_predicted").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    out = named.select("review_id", "landed_at", "prediction", "sentiment_predicted")
     out.write.mode("append").parquet(predictions_path)
     return out
 
@@ -393,10 +452,9 @@ def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     history = df.where(F.col("landed_at") < cut)
     out = new_work_dir(spark, "score-new")
     tokens, indexer = labelled_tokens(history)
-    hashed = ft.hashed_term_counts(tokens, "tokens", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    result = tune_and_evaluate(hashed, "hashed_tf", f"{out}/output")
+    hashed = ft.hashed_term_counts(tokens, "tokens", "features")
+    (result,) = evaluate_classifiers(hashed, "hashed_tf", f"{out}/output")
     indexer.write().overwrite().save(f"{out}/output/label_index")
-    hashed.unpersist()
     scored = score_reviews(spark, df.where(F.col("landed_at") >= cut), result["model_path"],
                            f"{out}/output/label_index", f"{out}/curated/review_predictions")
     return scored
@@ -415,12 +473,14 @@ def main(argv: list[str] | None = None) -> int:
 
     parser = argparse.ArgumentParser(description="Sentiment feature sets and tuned classifiers.")
     parser.add_argument("--input", required=True, help="landed reviews (Parquet file or folder)")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet",
+                        help="csv: headed exports with the columns review and sentiment")
     parser.add_argument("--output", required=True, help="output root for feature sets and models")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = build_session("privlake-sentiment")
     try:
-        results = sentiment_job(spark, args.input, args.output).collect()
+        results = sentiment_job(spark, args.input, args.output, file_format=args.format).collect()
         for r in results:
             log.info("result: %s", r.asDict())
         spark.stop()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from privlake.plans.monitoring import QUARTER
 from privlake.session import new_work_dir
 from privlake.streaming import alarm, ingest
 
@@ -20,7 +21,7 @@ def streaming_failure_alarm(spark: SparkSession, root: str) -> DataFrame:
     """The failure alarm after a streaming run over all monitoring points."""
     base = new_work_dir(spark, "alarm-stream")
     return alarm.evaluate_available(spark, root, f"{base}/state", f"{base}/_checkpoints/failure_alarm",
-                                    file_glob="metric_points.parquet")
+                                    file_glob="metric_points.parquet", start=QUARTER[0], end=QUARTER[1])
 
 
 RAW_INGEST_SQL = "SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date FROM film_reviews"

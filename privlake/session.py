@@ -84,13 +84,3 @@ def read_table(spark: SparkSession, root: str, name: str):
     """Read one Parquet table of a dataset root."""
     return spark.read.parquet(table_path(root, name))
 
-
-def spread(df):
-    """Round-robin repartition a DataFrame whose scan yields fewer partitions
-    than the cluster's parallelism (small files with one row group), so that
-    CPU-heavy row work uses every core.  Large inputs already split into many
-    partitions and are returned unchanged, without a shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

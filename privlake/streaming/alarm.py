@@ -2,13 +2,13 @@
 
 Points stream in arrival order.  Repeated deliveries are dropped by streaming
 deduplication over the whole point, with a watermark of six days on ``ts``
-(points may be that late; the dedup state is bounded by it).  Each
-micro-batch adds its per-period counts and sums to a delta table partitioned
-by (UTC month of the period, batch id), written with dynamic partition
-overwrite - so a batch replayed after a restart replaces its own partitions
-and is never counted twice.  The changed periods' new totals and states go
-to the alarm table in the same way; computing them reads only the deltas of
-the months the batch touched.
+(points may be that late; the dedup state is bounded by it).  Each micro-batch
+adds its counts and sums to the totals of the months it touches and writes those
+months' totals anew, as a version numbered by the batch.  A batch reads the
+versions that the batch before it left, so it reads each touched month once,
+however many batches came before, and a batch replayed after a restart starts
+from the same totals and is never counted twice.  Changed periods also go to the
+alarm table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from privlake.operators import alarms as al
+from privlake.sources.lake import exists
 
 METRIC_POINTS_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
@@ -40,16 +41,36 @@ def _period_month(period_us: str = "period_us"):
     return F.year(d) * 100 + F.month(d)
 
 
+TOTALS_SCHEMA = "dimension string, period_us long, n_points long, total double"
+VERSIONS_SCHEMA = "period_month int, version long, batch_id long"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumns({"period_month": _period_month(), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period_month", "batch_id").parquet(path))
 
 
+def _versions(spark: SparkSession, state_root: str, batch_id: int) -> dict[int, int]:
+    """Which batch wrote the newest totals of each month, as of a batch."""
+    if batch_id < 0:
+        return {}
+    rows = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{state_root}/versions/{batch_id}").collect()
+    return {r.period_month: r.version for r in rows}
+
+
+def _totals(spark: SparkSession, state_root: str, versions: dict[int, int]) -> DataFrame:
+    """The stored totals of the given months, each in its version."""
+    parts = [f"{state_root}/totals/{version}/period_month={month}" for month, version in sorted(versions.items())]
+    if not parts:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*parts)
+
+
 def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                       rule: al.AlarmRule = al.FAILED_TASKS, start: dt.datetime = al.WINDOW_START,
-                       end: dt.datetime = al.WINDOW_END, max_files_per_trigger: int | None = None,
+                       rule: al.AlarmRule = al.FAILED_TASKS, start: dt.datetime | None = None,
+                       end: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                        run_once: bool = True, file_glob: str | None = None):
-    deltas_path, alarms_path = f"{state_root}/deltas", f"{state_root}/alarm_updates"
+    """Start the stream; ``start`` and ``end`` limit the points, if given."""
     reader = spark.readStream.schema(METRIC_POINTS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -62,18 +83,28 @@ def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkp
         ["ts", "metric", "dimension", "value", "unit", "received_at"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = (al.with_period(batch, rule.period_seconds).groupBy(*KEYS)
-                 .agg(F.count(F.lit(1)).alias("n_points"), F.sum("value").alias("total")))
-        _write_batch(delta, deltas_path, batch_id)
         session = batch.sparkSession
-        stored = session.read.parquet(deltas_path)
-        touched = stored.where(F.col("batch_id") == batch_id).select(*KEYS, "period_month")
-        months = [r.period_month for r in touched.select("period_month").distinct().collect()]
-        totals = (stored.where(F.col("period_month").isin(months) & (F.col("batch_id") <= batch_id))
-                  .join(touched, KEYS + ["period_month"], "left_semi").groupBy(*KEYS)
-                  .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
-        state = F.when(rule.breached(F.col("total")), "ALARM").otherwise("OK")
-        _write_batch(totals.withColumn("state", state), alarms_path, batch_id)
+        delta = (al.with_period(batch, rule.period_seconds).groupBy(*KEYS)
+                 .agg(F.count(F.lit(1)).alias("n_points"), F.sum("value").alias("total"))
+                 .persist())
+        try:
+            months = [r[0] for r in delta.select(_period_month()).distinct().collect()]
+            versions = _versions(session, state_root, batch_id - 1)
+            stored = _totals(session, state_root, {m: v for m, v in versions.items() if m in months})
+            totals = (stored.unionByName(delta).groupBy(*KEYS)
+                      .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
+            (totals.withColumn("period_month", _period_month()).write.mode("overwrite")
+             .partitionBy("period_month").parquet(f"{state_root}/totals/{batch_id}"))
+            if months:
+                written = _totals(session, state_root, dict.fromkeys(months, batch_id))
+                state = F.when(rule.breached(F.col("total")), "ALARM").otherwise("OK")
+                _write_batch(written.join(delta, KEYS, "left_semi").withColumn("state", state),
+                             f"{state_root}/alarm_updates", batch_id)
+            rows = [(m, v, batch_id) for m, v in sorted((versions | dict.fromkeys(months, batch_id)).items())]
+            (session.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("overwrite")
+             .parquet(f"{state_root}/versions/{batch_id}"))
+        finally:
+            delta.unpersist()
 
     writer = unique.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="1 minute")
@@ -81,18 +112,22 @@ def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkp
 
 
 def current_alarms(spark: SparkSession, state_root: str, rule: al.AlarmRule = al.FAILED_TASKS) -> DataFrame:
-    """Periods in alarm now: totals over all committed batch deltas."""
-    totals = (spark.read.parquet(f"{state_root}/deltas").groupBy(*KEYS)
-              .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
+    """Periods in alarm now, by the newest totals of every month."""
+    newest = {}
+    if exists(spark, f"{state_root}/versions"):
+        written = spark.read.schema(VERSIONS_SCHEMA).option("recursiveFileLookup", True).parquet(f"{state_root}/versions")
+        newest = {r[0]: r[1] for r in written.groupBy("period_month").agg(F.max("version")).collect()}
+    totals = _totals(spark, state_root, newest)
     return al.as_timestamp(totals.where(rule.breached(F.col("total")))).select(
         "dimension", "period_start", "n_points", "total")
 
 
 def evaluate_available(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                       start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Process every point that has arrived in folder ``source``, then return
     the periods in alarm."""
-    query = start_alarm_stream(spark, source, state_root, checkpoint,
+    query = start_alarm_stream(spark, source, state_root, checkpoint, start=start, end=end,
                                max_files_per_trigger=max_files_per_trigger, file_glob=file_glob)
     query.awaitTermination()
     return current_alarms(spark, state_root)

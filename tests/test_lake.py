@@ -59,12 +59,16 @@ def test_merge_keeps_newest_and_is_idempotent(spark, tmp_path):
     late = spark.createDataFrame([(1, "older-late", t - dt.timedelta(days=1), 9), (1, "new", t, 3),
                                   (3, "c", t, 4)], schema)
     table = str(tmp_path / "table")
-    for i, d in enumerate((first, late, late)):
-        out = merge.merge_latest(spark, table, d, ["person_id"], ["updated_at", "change_seq"],
-                                 str(tmp_path / f"stage{i}"), num_buckets=4)
+    files = []
+    for d in (first, late, late):
+        out = merge.merge_latest(spark, table, d, ["person_id"], ["updated_at", "change_seq"], num_buckets=4)
+        files.append({p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")})
     got = {r.person_id: r.name for r in out.collect()}
     assert got == {1: "new", 2: "b", 3: "c"}
     assert out.count() == 3
+    assert files[0].items() <= files[1].items() and files[1] == files[2]
+    merge.compact(spark, table, str(tmp_path / "compact"), ["person_id"], ["updated_at", "change_seq"], 4)
+    assert spark.read.parquet(str(tmp_path / "compact")).count() == 3
 
 
 def test_date_partitions_prune(spark, tmp_path):

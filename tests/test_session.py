@@ -1,4 +1,4 @@
-"""Shared-folder resolution, per-run work folders and input spreading."""
+"""Shared-folder resolution and per-run work folders."""
 
 from __future__ import annotations
 
@@ -12,15 +12,3 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = session.new_work_dir(spark, "job"), session.new_work_dir(spark, "job")
     assert a != b and a.startswith(root) and os.path.isdir(a) and os.path.isdir(b)
-
-
-def test_spread_only_when_input_is_narrow(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert session.spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert session.spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
-    assert sorted(r.id for r in session.spread(narrow).collect()) == list(range(100))
-
-
-def test_table_path(tmp_path):
-    assert session.table_path(str(tmp_path) + "/", "t") == f"{tmp_path}/t.parquet"

@@ -71,3 +71,23 @@ def test_streaming_alarm_equals_batch(spark, tmp_path):
     updates = spark.read.parquet(f"{state}/alarm_updates")
     batches = {r.batch_id for r in updates.select("batch_id").distinct().collect()}
     assert 0 in batches and len(batches) >= 2
+
+
+def test_streaming_alarm_without_points_of_its_metric_and_in_any_year(spark, tmp_path):
+    """A first file without failed tasks is no error, later dates are not
+    ignored, and stored totals of untouched months stay as they are."""
+    schema = alarm.METRIC_POINTS_SCHEMA
+    later = dt.datetime(2027, 5, 3, 12, 0)
+    deliveries = [[(T0, "object_count", "b", 3.0, "n", T0)],
+                  [(T0, "failed_tasks", "j", 2.0, "n", T0)],
+                  [(later, "failed_tasks", "j", 1.0, "n", later)]]
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    found = []
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(staged / f"f{i}"))
+        _arrive(staged, landing, i)
+        found.append(sorted(r.period_start for r in alarm.evaluate_available(spark, str(landing), state, ckpt).collect()))
+    assert found == [[], [T0], [T0, later]]
+    months = [p.name for p in (tmp_path / "state" / "totals").rglob("period_month=*")]
+    assert sorted(months) == ["period_month=202601", "period_month=202705"]
