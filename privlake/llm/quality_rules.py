@@ -186,11 +186,12 @@ def judge(documents: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The documents that pass.  The row number stands between the verdict and
-    the filter, which keeps Spark from merging them and measuring twice."""
+    """The documents that pass.  The filter also names a row number, which Spark
+    may not compute twice; otherwise it would copy the measures' steps into the
+    filter, and each step's copies into the next."""
     judged = judge(documents.select(F.struct("*").alias("row"), "text"), rules)
-    return (judged.select("row", "kept", F.monotonically_increasing_id().alias("number")).where("kept")
-            .select("row.*"))
+    return (judged.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+            .where("kept and number >= 0").select("row.*"))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
