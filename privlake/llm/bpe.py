@@ -29,7 +29,10 @@ from privlake.session import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces whose ids a task remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
+
+#: Text that is encoded at once, about, in bytes.
+ENCODED_BYTES = 1 << 19
 
 #: Bytes from which a piece is merged by itself.
 LONG_PIECE = 48
@@ -157,48 +160,77 @@ def token_sizes(ranks: dict[bytes, int]) -> np.ndarray:
     return sizes
 
 
-def encoder(ranks: dict[bytes, int]):
-    """A function of a text column: ``ids`` and ``ends`` (bytes) of its tokens."""
+def _encode_blocks(ranks: dict[bytes, int]):
+    """A function of a text array that yields its tokens a block at a time, so
+    that no more than a block's results wait in memory."""
     classes, merges, sizes = character_classes(), Merges(ranks), token_sizes(ranks)
 
-    @arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[bytes, tuple[int, ...]] = {}
-        for texts in batches:
-            found = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-            for data, offsets in byte_blocks(texts):
-                ids, counts = encode_block(data, offsets, classes, merges, known)
-                ends = sizes[ids].cumsum() - np.repeat(offsets[:-1], counts)
-                found.append((ids, ends, counts))
-            ids, ends, counts = (np.concatenate(x) for x in zip(*found))
+    def encode(texts: pa.Array, known: dict[bytes, tuple[int, ...]]) -> Iterator[pa.StructArray]:
+        for data, offsets in byte_blocks(texts, ENCODED_BYTES):
+            ids, counts = encode_block(data, offsets, classes, merges, known)
+            ends = sizes[ids].cumsum() - np.repeat(offsets[:-1], counts)
             yield pa.StructArray.from_arrays([_lists(ids, counts), _lists(ends, counts)], ["ids", "ends"])
 
     return encode
 
 
-def decoder(ranks: dict[bytes, int]):
-    """A function of the encoder's result: the bytes of the text."""
+def _decode_block(ranks: dict[bytes, int]):
+    """A function of encoded texts: their bytes, each token's copied to where
+    it lies in the text."""
     tokens = sorted(ranks, key=ranks.get)
     begins = np.zeros(max(ranks.values()) + 1, np.int64)
     begins[sorted(ranks.values())] = np.cumsum([0, *map(len, tokens)])[:-1]
     body = np.frombuffer(b"".join(tokens), np.uint8)
 
-    @arrow_udf("binary")
-    def decode(encoded: pa.Array) -> pa.Array:
-        return pa.array([_placed(ids, ends) for ids, ends in zip(encoded.field("ids"), encoded.field("ends"))],
-                        pa.binary())
-
-    def _placed(ids: pa.ListScalar, ends: pa.ListScalar) -> bytes:
-        """Copy each token's bytes to where it lies in the text."""
+    def placed(ids: pa.ListScalar, ends: pa.ListScalar) -> bytes:
         if not ids.is_valid or not len(ids.values):
             return b""
         ids, ends = ids.values.to_numpy(), ends.values.to_numpy()
         starts = np.append(0, ends[:-1])
         return body[np.repeat(begins[ids] - starts, ends - starts) + np.arange(ends[-1])].tobytes()
 
+    return lambda encoded: pa.array([placed(*x) for x in zip(encoded.field("ids"), encoded.field("ends"))], pa.binary())
+
+
+def encoder(ranks: dict[bytes, int]):
+    """A function of a text column: ``ids`` and ``ends`` (bytes) of its tokens."""
+    encode_blocks = _encode_blocks(ranks)
+
+    @arrow_udf("struct<ids: array<int>, ends: array<int>>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[bytes, tuple[int, ...]] = {}
+        for texts in batches:
+            yield from encode_blocks(texts, known)
+
+    return encode
+
+
+def decoder(ranks: dict[bytes, int]):
+    """A function of the encoder's result: the bytes of the text."""
+    decode_block = _decode_block(ranks)
+
+    @arrow_udf("binary")
+    def decode(encoded: pa.Array) -> pa.Array:
+        return decode_block(encoded)
+
     return decode
 
 
+def round_trip(ranks: dict[bytes, int]):
+    """A function of a text column: its tokens and, as ``decoded``, the bytes
+    that they decode to.  One worker does both, a block at a time."""
+    encode_blocks, decode_block = _encode_blocks(ranks), _decode_block(ranks)
+
+    @arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[bytes, tuple[int, ...]] = {}
+        for texts in batches:
+            for encoded in encode_blocks(texts, known):
+                yield pa.StructArray.from_arrays([encoded.field("ids"), decode_block(encoded)], ["ids", "decoded"])
+
+    return there_and_back
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens") -> DataFrame:
     """The documents with ids and ends of their tokens as a further column."""
     return documents.withColumn(tokens, encoder(ranks)("text"))
@@ -213,8 +245,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "to
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of ids and of decoded bytes for every document."""
     ranks = read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    return (decode_tokens(encoded.select("doc_id", "tokens"), ranks)
-            .select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.concat_ws(",", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    tokens = read_table(spark, root, "documents").select("doc_id", round_trip(ranks)("text").alias("tokens"))
+    return tokens.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.concat_ws(",", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                         F.sha2("tokens.decoded", 256).alias("decoded_sha256"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 #: Rows are processed in blocks of about this many bytes (one whole row at
 #: least), so that temporary arrays stay small whatever the batch holds.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Odd multiplier of the polynomial span hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
