@@ -12,7 +12,6 @@ the lineage of later steps.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,12 +126,35 @@ def raw_to_curated(spark: SparkSession, root: str) -> DataFrame:
     return processed_to_curated(spark, f"{base}/processed/film_reviews", f"{base}/curated")
 
 
+def reviews_with_authors(reviews: DataFrame, people: DataFrame) -> DataFrame:
+    """Processed reviews with their authors' masked name, amount and source;
+    these are NULL for a review without a known author."""
+    authors = people.select(F.col("person_id").alias("reviewer_id"), F.col("full_name").alias("author_name"),
+                            F.col("amount").alias("author_amount"), F.col("source_system").alias("author_source"))
+    return reviews.join(authors, "reviewer_id", "left").select(
+        "review_id", "title_id", "reviewer_id", "review", "sentiment", "posted_at",
+        "author_name", "author_amount", "author_source")
+
+
+def curated_reviews_with_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The review table that analysts read: both feeds through the processed
+    zone, joined there and written to the curated zone by posting date."""
+    base = new_work_dir(spark, "lake")
+    reviews, _ = reviews_to_processed(spark, read_table(spark, root, "film_reviews"), f"{base}/processed/film_reviews")
+    people = people_to_processed(spark, read_table(spark, root, "people_raw"), read_table(spark, root, "mask_policy"),
+                                 f"{base}/processed/people")
+    out = f"{base}/curated/reviews_with_authors"
+    write_by_event_date(reviews_with_authors(reviews, people), out, "posted_at")
+    return spark.read.parquet(out).drop("year", "month", "day")
+
+
 # ---------------------------------------------------------------- sinks
 
 def write_by_event_date(events: DataFrame, out_path: str, ts_col: str = "event_time") -> None:
     """year=/month=/day= folders of the UTC date of ``ts_col``, replacing earlier output."""
     d = utc_date(ts_col)
     (events.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+     .hint("rebalance", "year", "month", "day")
      .write.mode("overwrite").partitionBy("year", "month", "day").parquet(out_path))
 
 
@@ -178,10 +200,6 @@ def daily_lake_calls(spark: SparkSession, table: str, bucket: str = "acme-lake-z
     return spark.sql(DAILY_LAKE_CALLS_SQL.format(table=table, bucket=bucket))
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
 # ---------------------------------------------------------------- DuckDB forms
 
 def _duck_reviews_processed() -> str:
@@ -208,6 +226,12 @@ def _duck_people_processed() -> str:
 REVIEWS_PROCESSED_SQL = _duck_reviews_processed()
 PEOPLE_PROCESSED_SQL = _duck_people_processed()
 
+REVIEWS_WITH_AUTHORS_SQL = f"""
+SELECT r.review_id, r.title_id, r.reviewer_id, r.review, r.sentiment, r.posted_at,
+       p.full_name AS author_name, p.amount AS author_amount, p.source_system AS author_source
+FROM ({REVIEWS_PROCESSED_SQL}) r LEFT JOIN ({PEOPLE_PROCESSED_SQL}) p ON r.reviewer_id = p.person_id
+"""
+
 EVENTS_BY_DAY_SQL = """
 SELECT year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day, count(*)::BIGINT AS n_rows
 FROM (SELECT CAST(timezone('UTC', event_time) AS DATE) AS d FROM access_events) GROUP BY ALL

@@ -116,8 +116,30 @@ def test_discovery_adopts_added_columns(spark, tmp_path):
     folder = tmp_path / "zone" / "grow"
     spark.createDataFrame([(1, "a")], "id long, s string").write.parquet(str(folder / "part=x"))
     spark.createDataFrame([(2, "b", 3.5)], "id long, s string, extra double").write.parquet(str(folder / "part=y"))
-    rows = lake_src.discover_tables(spark, {"raw": str(tmp_path / "zone")}, merge_schema=True).collect()
+    rows = lake_src.discover_tables(spark, {"raw": str(tmp_path / "zone")}).collect()
     got = sorted((r.ordinal, r.column_name, r.data_type, r.is_partition) for r in rows)
     assert got == [(1, "id", "bigint", False), (2, "s", "string", False), (3, "extra", "double", False),
                    (4, "part", "string", True)]
     assert spark.table("raw_grow").where("part = 'x'").select("extra").first()[0] is None
+
+
+def test_register_adopts_wider_types_and_keeps_columns(spark, tmp_path):
+    """Files that differ in a column's type read as the wider one, whatever their order."""
+    folder = str(tmp_path / "events")
+    spark.createDataFrame([(1, "a")], "code int, ip string").write.parquet(folder)
+    assert [c.change for c in lake_src.register_parquet_table(spark, "adopted", folder)] == ["added", "added"]
+    spark.createDataFrame([(1 << 40, 2.5)], "code long, size double").write.mode("append").parquet(folder)
+    assert lake_src.register_parquet_table(spark, "adopted", folder) == [
+        ("code", "type_changed", "int", "bigint"), ("size", "added", None, "double")]
+    spark.createDataFrame([(3,)], "code int").write.mode("append").parquet(folder)
+    assert lake_src.register_parquet_table(spark, "adopted", folder) == []
+    assert sorted(map(tuple, spark.table("adopted").collect())) == [(1, "a", None), (3, None, None), (1 << 40, None, 2.5)]
+    gone = str(tmp_path / "gone")
+    assert lake_src.register_parquet_table(spark, "adopted", gone)[0].change == "table_missing"
+    assert spark.table("adopted").count() == 3
+
+
+def test_types_that_do_not_fit_are_reported(spark):
+    known, found = (spark.createDataFrame([], f"a {t}").schema.fields for t in ("string", "int"))
+    fields, changes = lake_src.merged_fields(known, found)
+    assert fields == known and changes == [("a", "type_conflict", "string", "int")]
