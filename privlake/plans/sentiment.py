@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from privlake.functions import text as tx
 from privlake.functions.formatting import truncate_score
-from privlake.functions.timecols import utc_timestamp_literal
+from privlake.functions.timecols import utc_date, utc_timestamp_literal
 from privlake.operators import features as ft
 from privlake.operators import labels as lb
 from privlake.operators import models as md
@@ -428,36 +428,65 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("review_id", "label", "prediction_saved", "prediction_loaded")
 
 
-def score_reviews(spark: SparkSession, new_reviews: DataFrame, model_path: str, labels_path: str,
-                  predictions_path: str, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
-    """Score reviews with a saved model (no retraining) and append the
-    predictions to ``predictions_path``."""
+def predict_sentiment(reviews: DataFrame, model_path: str, labels_path: str,
+                      settings: SentimentSettings = SentimentSettings()) -> DataFrame:
+    """The reviews that have a text, with a saved model's ``prediction`` and the
+    label it stands for, ``sentiment_predicted``.  Nothing is trained."""
     model = CrossValidatorModel.load(model_path).bestModel
-    indexer = StringIndexerModel.load(labels_path)
-    rows = new_reviews.where(F.col("review").isNotNull())
-    tokens = rows.select("review_id", "landed_at", _tokens())
-    feats = ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features)
-    scored = model.transform(feats)
-    named = IndexToString(inputCol="prediction", outputCol="sentiment_predicted",
-                          labels=indexer.labels).transform(scored)
-    out = named.select("review_id", "landed_at", "prediction", "sentiment_predicted")
+    labels = StringIndexerModel.load(labels_path).labels
+    tokens = reviews.where(F.col("review").isNotNull()).withColumn("tokens", _tokens())
+    scored = model.transform(ft.hashed_term_counts(tokens, "tokens", "features", settings.num_features))
+    named = IndexToString(inputCol="prediction", outputCol="sentiment_predicted", labels=labels).transform(scored)
+    return named.select(*reviews.columns, "prediction", "sentiment_predicted")
+
+
+def score_reviews(new_reviews: DataFrame, model_path: str, labels_path: str, predictions_path: str,
+                  settings: SentimentSettings = SentimentSettings()) -> DataFrame:
+    """Score reviews with a saved model and append the predictions to ``predictions_path``."""
+    out = predict_sentiment(new_reviews.select("review_id", "landed_at", "review"), model_path, labels_path,
+                            settings).drop("review")
     out.write.mode("append").parquet(predictions_path)
     return out
 
 
+def save_history_model(reviews: DataFrame, out_root: str) -> tuple[str, str]:
+    """Tune and save the hashed-TF model on reviews landed before March 2026;
+    the paths of the model and its labels."""
+    tokens, indexer = labelled_tokens(reviews.where(F.col("landed_at") < utc_timestamp_literal(NEW_REVIEWS_FROM)))
+    hashed = ft.hashed_term_counts(tokens, "tokens", "features")
+    (result,) = evaluate_classifiers(hashed, "hashed_tf", f"{out_root}/output")
+    indexer.write().overwrite().save(f"{out_root}/output/label_index")
+    return result["model_path"], f"{out_root}/output/label_index"
+
+
 def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Train on reviews landed before March 2026, save, then score later ones."""
     df = _reviews(spark, root)
-    cut = utc_timestamp_literal(NEW_REVIEWS_FROM)
-    history = df.where(F.col("landed_at") < cut)
     out = new_work_dir(spark, "score-new")
-    tokens, indexer = labelled_tokens(history)
-    hashed = ft.hashed_term_counts(tokens, "tokens", "features")
-    (result,) = evaluate_classifiers(hashed, "hashed_tf", f"{out}/output")
-    indexer.write().overwrite().save(f"{out}/output/label_index")
-    scored = score_reviews(spark, df.where(F.col("landed_at") >= cut), result["model_path"],
-                           f"{out}/output/label_index", f"{out}/curated/review_predictions")
-    return scored
+    return score_reviews(df.where(F.col("landed_at") >= utc_timestamp_literal(NEW_REVIEWS_FROM)),
+                         *save_history_model(df, out), f"{out}/curated/review_predictions")
+
+
+def accuracy_by_week(reviews: DataFrame, since: str, model_path: str, labels_path: str) -> DataFrame:
+    """A saved model's accuracy per landing week (``week_start``, a Monday in
+    UTC) on labelled reviews that first landed at or after ``since``.  Repeated
+    deliveries with one landing time count once."""
+    cut = utc_timestamp_literal(since)
+    earlier = reviews.where(F.col("landed_at") < cut).select("review_id").distinct()
+    judged = (reviews.where((F.col("landed_at") >= cut) & F.col("sentiment").isNotNull() & F.col("review").isNotNull())
+              .select("review_id", "landed_at", "review", "sentiment")
+              .dropDuplicates(["review_id", "landed_at"]).join(earlier, "review_id", "left_anti"))
+    right = F.count_if(F.col("sentiment_predicted") == F.col("sentiment"))
+    return (predict_sentiment(judged, model_path, labels_path)
+            .groupBy(F.trunc(utc_date("landed_at"), "week").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), right.alias("n_correct"),
+                 (100.0 * right / F.count(F.lit(1))).alias("accuracy")))
+
+
+def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly accuracy, after training, of the model trained up to March 2026."""
+    df = _reviews(spark, root)
+    return accuracy_by_week(df, NEW_REVIEWS_FROM, *save_history_model(df, new_work_dir(spark, "model-drift")))
 
 
 def main(argv: list[str] | None = None) -> int:

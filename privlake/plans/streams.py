@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from privlake.plans import sentiment
 from privlake.plans.monitoring import QUARTER
-from privlake.session import new_work_dir
-from privlake.streaming import alarm, ingest
+from privlake.session import new_work_dir, read_table
+from privlake.streaming import alarm, ingest, live_sentiment
 
 
 def continuous_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -24,4 +25,14 @@ def streaming_failure_alarm(spark: SparkSession, root: str) -> DataFrame:
                                     file_glob="metric_points.parquet", start=QUARTER[0], end=QUARTER[1])
 
 
+def live_sentiment_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sentiment per hour of the reviews landed since March 2026, by
+    the model trained on earlier ones."""
+    base = new_work_dir(spark, "live-sentiment")
+    model_path, labels_path = sentiment.save_history_model(read_table(spark, root, "film_reviews"), base)
+    live_sentiment.start_live_counts(spark, root, f"{base}/counts", f"{base}/_checkpoints/live", model_path, labels_path,
+                                     sentiment.NEW_REVIEWS_FROM, file_glob="film_reviews.parquet").awaitTermination()
+    return live_sentiment.current_counts(spark, f"{base}/counts")
+
+
 RAW_INGEST_SQL = "SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date FROM film_reviews"
