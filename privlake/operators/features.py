@@ -100,9 +100,9 @@ def fit_word2vec(df: DataFrame, tokens_col: str = "tokens", out_col: str = "w2v"
                  settings: Word2VecSettings = Word2VecSettings()) -> Word2VecModel:
     """Skip-gram vectors.  With one partition, equal input and seed give equal
     vectors; with more, training is spread over as many tasks, but tasks of one
-    executor update the same vectors in turn, so runs differ.  The vocabulary (words seen ``min_count`` times) and
-    its vectors are held by the driver and broadcast to score rows, so
-    ``min_count`` bounds the model size."""
+    executor update the same vectors in turn, so runs differ.  The vocabulary
+    (words seen ``min_count`` times) and its vectors are held by the driver and
+    broadcast to score rows, so ``min_count`` bounds the model size."""
     return Word2Vec(vectorSize=settings.vector_size, minCount=settings.min_count,
                     windowSize=settings.window, seed=settings.seed,
                     numPartitions=settings.num_partitions, maxIter=settings.max_iter,

@@ -7,6 +7,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from privlake.plans import reviews as rv
 from privlake.plans import sentiment
@@ -71,3 +72,26 @@ def test_new_reviews_map_to_label_names(spark, sf001):
 def test_train_and_evaluate_result_text(spark, sf001):
     r = sentiment.train_and_evaluate(spark, sf001).first()
     assert r.result == repr(r.accuracy)[:5] and 0.0 <= r.f1 <= 1.0
+
+
+def test_saved_model_over_time(spark, sf001, tmp_path):
+    """Hourly counts of a stream in several batches equal those of all rows at
+    once, also when it is started again; weekly accuracy follows from its counts."""
+    from privlake.functions.timecols import utc_timestamp_literal
+    from privlake.session import read_table
+    from privlake.streaming import live_sentiment
+
+    reviews = read_table(spark, sf001, "film_reviews")
+    saved = sentiment.save_history_model(reviews, str(tmp_path / "model"))
+    landing = str(tmp_path / "landing")
+    paths = landing, str(tmp_path / "counts"), str(tmp_path / "checkpoint")
+    for files in (3, 1):
+        reviews.repartition(files).write.mode("append").parquet(landing)
+        live_sentiment.start_live_counts(spark, *paths, *saved, "2026-03-01", max_files_per_trigger=2).awaitTermination()
+    later = reviews.where(F.col("landed_at") >= utc_timestamp_literal("2026-03-01")).dropDuplicates(["review_id", "landed_at"])
+    whole = live_sentiment.hourly_counts(sentiment.predict_sentiment(later, *saved))
+    live = live_sentiment.current_counts(spark, paths[1])
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, whole.collect()))
+
+    weeks = sentiment.accuracy_by_week(reviews, "2026-03-01", *saved).collect()
+    assert weeks and all(w.week_start.weekday() == 0 and w.accuracy == 100.0 * w.n_correct / w.n_reviews for w in weeks)
