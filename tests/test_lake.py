@@ -77,7 +77,8 @@ def test_date_partitions_prune(spark, tmp_path):
                                "event_id string, event_time timestamp")
     out = str(tmp_path / "by_day")
     lake.write_by_event_date(ev, out)
-    lake.write_by_event_date(ev, out)
+    lake.write_by_event_date(ev.repartition(8), out)
+    assert len(list((tmp_path / "by_day").rglob("*.parquet"))) == 2
     back = spark.read.parquet(out)
     assert sorted((r.year, r.month, r.day) for r in back.collect()) == [(2026, 1, 2), (2026, 1, 3), (2026, 1, 3)]
     q = back.where((F.col("year") == 2026) & (F.col("month") == 1) & (F.col("day") == 3))
