@@ -29,11 +29,3 @@ def fit_label_indexer(df: DataFrame, input_col: str = "sentiment",
     """
     return StringIndexer(inputCol=input_col, outputCol=output_col,
                          stringOrderType="frequencyDesc").fit(df)
-
-
-def label_names(model: StringIndexerModel, label_col: str = "label",
-                name_col: str = "sentiment_predicted"):
-    """Column expression mapping a label value back to its class string."""
-    mapping = F.create_map(*[x for i, s in enumerate(model.labels)
-                             for x in (F.lit(float(i)), F.lit(s))])
-    return mapping[F.col(label_col)].alias(name_col)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def null_filter(df: DataFrame, column: str) -> DataFrame:
@@ -99,16 +98,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ordering = F.struct(*[F.col(c) for c in order])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("__row"))
     return picked.select(*[F.col(f"__row.`{c}`").alias(c) for c in cols])
-
-
-def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Drop repeated rows (all columns, or rows equal on ``keys``)."""
-    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
-
-
-NULL_PROFILE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("null_count", T.LongType()),
-    T.StructField("null_pct", T.DoubleType()),
-])
