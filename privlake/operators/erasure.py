@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privlake.session import checkpointed
 from privlake.sources.lake import exists, list_folders
 
 
@@ -55,7 +56,7 @@ def erase_persons(spark: SparkSession, people: str, reviews: str, persons: DataF
                                 .join(persons, "person_id", "left_semi").groupBy("person_id").count())
     counts = {}
     for table, key in ((people, "person_id"), (reviews, "reviewer_id")):
-        counts[table] = named(table, key).checkpoint()
+        counts[table] = checkpointed(named(table, key))
         if not counts[table].isEmpty():
             rows = read_current(spark, table)
             if table == people:

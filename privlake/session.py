@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -75,6 +75,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder, without what they were made from."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a Parquet table ``name`` under a dataset root."""
     return f"{root.rstrip('/')}/{name}.parquet"
