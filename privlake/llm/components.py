@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from privlake.session import checkpointed
+
 
 def _fingerprint(links: DataFrame) -> tuple[int, int]:
     """Count and order-free sum of the rows, to see whether a step changed them."""
@@ -23,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered: a node needs only the smallest one, an aggregate.  Each round is
     checkpointed, so a lost executor costs one round at most.  Self-links are
     ignored; an empty table gives an empty result."""
-    links = (links.where("high != low")
-             .select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-             .distinct().checkpoint())
+    links = checkpointed(links.where("high != low")
+                         .select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
+                         .distinct())
     state = _fingerprint(links)
     while state[0]:
         both = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -33,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = (both.where("low > high").join(smallest, "high")
                  .select(F.col("low").alias("high"), F.col("root").alias("low")).distinct())
         smallest = stars.groupBy("high").agg(F.min("low").alias("root"))
-        links = (stars.join(smallest, "high").where("low != root")
-                 .select(F.col("low").alias("high"), F.col("root").alias("low"))
-                 .unionAll(smallest.select("high", F.col("root").alias("low"))).distinct().checkpoint())
+        links = checkpointed(stars.join(smallest, "high").where("low != root")
+                             .select(F.col("low").alias("high"), F.col("root").alias("low"))
+                             .unionAll(smallest.select("high", F.col("root").alias("low"))).distinct())
         before, state = state, _fingerprint(links)
         if state == before:
             break

@@ -24,10 +24,11 @@ from pyspark.sql.functions import arrow_udf
 from privlake.llm.labelled import fold
 from privlake.llm.lookup import KeyTable
 from privlake.llm.texts import byte_blocks, sums_by_row
-from privlake.session import read_table
+from privlake.session import checkpointed, read_table
 
-#: Texts of each language that the trees are built from, about.
-TRAINING_ROWS = 1500
+#: A byte with its context is left out of the trees where it makes up less than
+#: one in this many bytes of its language.  So no language has more than this.
+RAREST = 10_000_000
 
 UNDETERMINED = "und"
 
@@ -102,17 +103,14 @@ def build_trees(languages: list[str], language: np.ndarray, grams: np.ndarray, c
     return ContextTrees(languages, *shorter)
 
 
-def fit_languages(texts: DataFrame, rows: int = TRAINING_ROWS) -> ContextTrees:
-    """Build the trees from about ``rows`` texts of each language.  ``texts``:
-    ``doc_id``, ``text``, ``lang``.  Bytes are counted where the texts are; the
-    driver gets counts of distinct contexts only."""
-    known = texts.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+def fit_languages(texts: DataFrame, rarest: int = RAREST) -> ContextTrees:
+    """Build the trees from all texts with a language.  ``texts``: ``text`` and
+    ``lang``.  Bytes are counted where the texts are; the driver gets the counts
+    of contexts only, whose number ``rarest`` bounds at any input size."""
+    known = texts.where("lang is not null and text is not null").select("lang", "text")
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not languages:
         return build_trees([UNDETERMINED], np.zeros(0, int), np.zeros(0, np.uint32), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, rows / sizes[name]))))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +122,13 @@ def fit_languages(texts: DataFrame, rows: int = TRAINING_ROWS) -> ContextTrees:
                 keys, counts = np.unique((owner << np.uint64(32)) | _with_contexts(data, offsets), return_counts=True)
                 yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    counted = (picked.select("lang", "text").mapInArrow(count, "pair long, n long")
-               .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair"))
+    counted = checkpointed(known.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    language = F.shiftright("pair", 32)
+    sizes = {r["language"]: r["n"] for r in counted.groupBy(language.alias("language")).agg(F.sum("n").alias("n")).collect()}
+    if sizes:
+        size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[language]
+        counted = counted.where(F.col("n") * rarest >= size)
+    counted = counted.toPandas().sort_values("pair")
     pairs = counted["pair"].to_numpy()
     return build_trees(languages, pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.uint32), counted["n"].to_numpy())
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlake.session import read_table
+from privlake.session import checkpointed, read_table
 
 #: Words in a full sequence.
 CAPACITY = 2048
@@ -93,7 +93,7 @@ def packing_items(documents: DataFrame) -> DataFrame:
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Pack whole documents; their words are counted once and kept."""
-    return pack(packing_items(documents).checkpoint(), capacity)
+    return pack(checkpointed(packing_items(documents)), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

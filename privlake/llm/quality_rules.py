@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privlake.llm.labelled import fold, training_rows
-from privlake.session import read_table
+from privlake.session import checkpointed, read_table
 
 #: Labelled documents that rules are learned from, about.
 TRAINING_ROWS = 8000
@@ -173,8 +173,8 @@ def learn_rules(known: DataFrame, precision: float = PRECISION) -> list[Rule]:
 
 def fit_rules(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> list[Rule]:
     """Learn from about ``rows`` documents with ``quality`` labels."""
-    known = measure(training_rows(documents, labels, "quality", rows)).select("doc_id", "label", "measures").checkpoint()
-    return learn_rules(known)
+    known = measure(training_rows(documents, labels, "quality", rows)).select("doc_id", "label", "measures")
+    return learn_rules(checkpointed(known))
 
 
 def judge(documents: DataFrame, rules: list[Rule]) -> DataFrame:

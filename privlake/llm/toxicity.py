@@ -29,11 +29,15 @@ from pyspark.sql.functions import arrow_udf
 from privlake.llm.boosting import Trees, fit_trees
 from privlake.llm.labelled import fold, training_rows
 from privlake.llm.texts import plain_texts
-from privlake.session import new_work_dir, read_table
+from privlake.session import checkpointed, new_work_dir, read_table
 
 #: Labelled documents to learn from, about.
 TRAINING_ROWS = 8000
 
+#: A letter sequence is left out of the language model where it makes up less than
+#: one in this many sequences.  So the model never holds more than this.
+RAREST = 1_000_000
+
 #: Letters that signs may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -173,29 +177,43 @@ def _counted(rows: DataFrame, counter) -> DataFrame:
             .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
 
 
-def _trigrams(text: str) -> Counter:
-    """Trigrams of the plain words of a text."""
-    found: Counter = Counter()
-    for word in text.split():
-        word = word.strip(_EDGE)
-        if word.isalpha():
-            marked = f"  {word} "
-            found.update(marked[i:i + 3] for i in range(len(marked) - 2))
-    return found
+def fit_spelling(documents: DataFrame, rarest: int = RAREST) -> Spelling:
+    """Count the letter sequences of the plain words of all documents.  Each
+    batch takes its distinct words apart once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, found = Counter(), Counter()
+            for text in plain_texts(batch.column("text")):
+                words.update(text.lower().split())
+            for word, n in words.items():
+                word = word.strip(_EDGE)
+                if word.isalpha():
+                    marked = f"  {word} "
+                    for i in range(len(marked) - 2):
+                        found[marked[i:i + 3]] += n
+            yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
+                                  ["trigram", "n"])
+
+    counted = checkpointed(documents.select("text").mapInArrow(count, "trigram string, n long")
+                           .groupBy("trigram").agg(F.sum("n").alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    trigrams = {r["trigram"]: r["n"] for r in counted.where(F.col("n") * rarest >= total).collect()}
+    pairs: Counter = Counter()
+    for trigram, n in trigrams.items():
+        pairs[trigram[:2]] += n
+    return Spelling(trigrams, dict(pairs), len({x[2] for x in trigrams}) or 1)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from about ``rows`` documents with ``toxic`` labels.  Evidence comes
-    from one half of them and is calibrated on the other."""
+    """Learn spellings from all documents, and toxicity from about ``rows`` with
+    ``toxic`` labels.  Evidence comes from one half of them and is calibrated on
+    the other."""
+    spelling = fit_spelling(documents)
     spark = documents.sparkSession
     work = new_work_dir(spark, "toxicity") + "/known"
     training_rows(documents, labels, "toxic", rows).write.parquet(work)
     known = spark.read.parquet(work)
-    counted = {r["key"]: r["n"] for r in _counted(known, _trigrams).collect()}
-    pairs: Counter = Counter()
-    for trigram, n in counted.items():
-        pairs[trigram[:2]] += n
-    spelling = Spelling(counted, dict(pairs), len({x[2] for x in counted}) or 1)
     half = F.crc32(F.concat(F.lit("half"), F.col("doc_id").cast("string"))) % 2 == 0
     total = known.where(half).agg(F.count("*"), F.sum("label")).first()
     share = ((total[1] or 0) + 1) / (total[0] + 2)

@@ -109,6 +109,15 @@ def test_language(corpus):
     assert language.identify(pa.array(["text"]), language.fit_languages(documents.limit(0)))[0] == ["und"]
 
 
+def test_statistics_cover_all_texts_and_stay_bounded(corpus):
+    documents, _ = corpus
+    words = Counter(w for r in documents.collect() for w in (r.text or "").lower().split())
+    spelling = toxicity.fit_spelling(documents)
+    assert spelling.trigrams["  q"] == sum(n for w, n in words.items() if w.strip("$") == "quiet")
+    assert 0 < len(toxicity.fit_spelling(documents, rarest=50).trigrams) <= 50
+    assert 0 < len(language.fit_languages(documents, rarest=50).costs[3]) - 1 <= 2 * 50
+
+
 def test_personal_data(corpus, spark):
     texts = ["mail x.y@ab-c.example.org, ip 10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 or 4111111111111112",
              "call +1 (377) 555-0271 now", None, "", "é +49 30 1234567890 x@y", "9" * 50_000, "a@b.c%x@d.e"]
