@@ -3,8 +3,8 @@
 A disguised word is read as the noisy copy of a plain one: signs stand for
 letters, letters repeat, separators split the word.  Each character spans a
 lattice of readings, and a Viterbi search under a character language model finds
-the likeliest plain spelling.  Words of plain letters have one reading only and
-are kept as they are.  Restored words are scored by character sequences that are
+the likeliest plain spelling.  Words of plain letters are kept as they are; where a
+letter is repeated, their likeliest plain spelling is judged besides.  Restored words are scored by character sequences that are
 commoner in toxic documents, and boosted trees turn a document's strongest words
 into a calibrated chance.
 
@@ -55,7 +55,9 @@ EVIDENCE = 1.0
 CACHED_WORDS = 300_000
 
 _EDGE = ".,;:?\"'()[]{}<>*#%&|!-_~$"
-_TRIPLE = re.compile(r"(.)\1\1")
+#: Edges that never stand for a letter.
+_MARKS = "".join(x for x in _EDGE if x not in LOOKALIKES)
+_REPEAT = re.compile(r"(.)\1")
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,9 @@ class Spelling:
 
 
 def spaced_words(text: str, spelling: Spelling) -> Iterator[str]:
-    """Runs of single characters that may be a spaced-out word, restored."""
-    words = text.split()
+    """Runs of single characters that may be a spaced-out word, restored.
+    Punctuation around a character does not end its run."""
+    words = [word if len(word) == 1 else word.strip(_EDGE) or word.strip(_MARKS) for word in text.split()]
     singles = [i for i, word in enumerate(words) if len(word) == 1]
     first = 0
     for at in range(1, len(singles) + 1):
@@ -109,10 +112,11 @@ def spaced_words(text: str, spelling: Spelling) -> Iterator[str]:
 
 
 def restored(word: str, spelling: Spelling) -> str:
-    """A word without signs at its edges, restored if it may be disguised."""
+    """A word without signs at its edges, restored if it may be disguised.  A
+    repeated letter may belong there, so such a word comes in both spellings."""
     bare = word.strip(_EDGE)
-    if bare.isalpha() and not _TRIPLE.search(bare):
-        return bare
+    if bare.isalpha():
+        return f"{bare} {spelling.restore(bare)}" if _REPEAT.search(bare) else bare
     opened = word.rstrip(_EDGE)
     if opened[:1] in LOOKALIKES and not opened[:2] == opened[:1] * 2:
         bare = opened

@@ -94,6 +94,7 @@ def test_disguised_words_are_restored(corpus):
     assert all(0 <= x <= 1 for x in score.values()) and score[1000] == score[1001] < 0.5
     found = toxicity.Evidence(model.evidence, model.spelling)
     assert found.of_text("what a f o o l he is")[0] > 1
+    assert found.of_text("yoou")[0] > 1 and found.of_text("what a f o o l.")[0] > 1
 
 
 def test_language(corpus):
