@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences without conflicts.
 
-A sequence (bin) holds no two pieces of one source and no two copies of one
-text.  Pieces are dealt at random over shards of about equal size, and each
+A sequence (bin) holds no two pieces of one source and no two copies or near
+copies of one text.  Pieces are dealt at random over shards of about equal size, and each
 shard packs its own from the longest down.  Its bins are ordered by the room
 left and carry bitmaps of their sources and duplicate clusters; the search
 starts at the tightest bin that has room and goes on to its successors until
@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privlake.llm import simhash
 from privlake.session import checkpointed, read_table
 
 #: Words in a full sequence.
@@ -91,11 +92,21 @@ def packing_items(documents: DataFrame) -> DataFrame:
                             F.xxhash64(words).alias("cluster")).where("size > 0")
 
 
+def near_copy_items(documents: DataFrame) -> DataFrame:
+    """Documents as packing items whose cluster is their near-duplicate group.
+    Groups are joined by fingerprint, so repeated and null ids do no harm."""
+    items = checkpointed(documents.select("doc_id", "source", F.size(text_words()).cast("long").alias("size"),
+                                          simhash.fingerprint()("text").alias("fingerprint")).where("size > 0"))
+    return (items.join(simhash.fingerprint_groups(items), "fingerprint")
+            .select("doc_id", "source", "size", F.col("near_group").alias("cluster")))
+
+
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack whole documents; their words are counted once and kept."""
+    """Pack documents without near copies, of which only equal texts are kept
+    apart; their words are counted once and kept."""
     return pack(checkpointed(packing_items(documents)), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in the training sequences."""
-    return pack_documents(read_table(spark, root, "documents"))
+    return pack(checkpointed(near_copy_items(read_table(spark, root, "documents"))))

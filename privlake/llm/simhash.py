@@ -178,6 +178,15 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
+def fingerprint_groups(fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """Every distinct ``fingerprint`` and its ``near_group``: the smallest
+    fingerprint reachable over links.  Needs no ids."""
+    distinct = fingerprints.select("fingerprint").distinct().withColumn("id", F.col("fingerprint"))
+    groups = connected_components(near_links(distinct, radius, blocks))
+    return (distinct.join(groups, distinct["id"] == groups["node"], "left")
+            .select("fingerprint", F.coalesce("component", "id").alias("near_group")))
+
+
 def first_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """The documents without near duplicates: each group keeps the one with
     its smallest id.  Documents without an id are kept."""

@@ -130,5 +130,15 @@ def test_packing_places_every_word_once_without_conflicts(spark):
     assert packing.pack(items.limit(0)).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    words = [f"word{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(f"else{i}" for i in range(400))]
+    rows = [(i, None, text) for i, text in enumerate(texts)] + [(None, None, texts[0])]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packing.packed_documents(spark, str(tmp_path)).collect()
+    bins = {r.doc_id: r.bin_id for r in packed}
+    assert len(packed) == 4 and len({bins[0], bins[1], bins[None]}) == 3
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 3], ["a", "b", "a", "c"], [None] * 4, 10) == [0, 1, 1, 0]
