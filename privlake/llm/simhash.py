@@ -188,10 +188,19 @@ def fingerprint_groups(fingerprints: DataFrame, radius: int = RADIUS, blocks: in
 
 
 def first_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents without near duplicates: each group keeps the one with
-    its smallest id.  Documents without an id are kept."""
-    others = near_duplicates(documents, shingle, radius).where("doc_id != component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """The documents without near duplicates: each group keeps one row, that
+    with its smallest id.  Rows get keys of their own, since ids may be repeated
+    or null; a row without an id is kept only where its group has no id."""
+    spark = documents.sparkSession
+    work = new_work_dir(spark, "simhash") + "/rows"
+    (documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"),
+                      fingerprint(shingle)("text").alias("fingerprint")).write.parquet(work))
+    rows = spark.read.parquet(work)
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "key")
+    firsts = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = (firsts.join(fingerprint_groups(firsts, radius), "fingerprint")
+            .groupBy("near_group").agg(F.min("first").alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

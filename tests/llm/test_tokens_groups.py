@@ -86,6 +86,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in ("first", "second", "third"))
+    rows = [(1, a), (1, a), (2, b), (2, a), (None, a), (None, c), (None, c)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.first_of_each_group(documents).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, a), (2, b), (None, c)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id high", "id - 1 low").unionAll(spark.range(1).selectExpr("99L high", "99L low"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 60)}
