@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from privlake.llm.lookup import KeyTable
-from privlake.llm.pretokens import character_classes, piece_starts
-from privlake.llm.texts import byte_blocks, span_hashes
+from privlake.llm.pretokens import Splitter, build_splitter
+from privlake.llm.texts import byte_blocks, distinct_spans
 from privlake.session import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -132,16 +132,16 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(edges), pa.array(values, pa.int32()))
 
 
-def encode_block(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, merges: Merges,
+def encode_block(data: np.ndarray, offsets: np.ndarray, splitter: Splitter, merges: Merges,
                  known: dict[bytes, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a block, and how many each text has.  Equal pieces
-    are found by their 64-bit hashes within the block and looked up once."""
+    of the block are looked up once."""
     leads = np.flatnonzero((data & 0xC0) != 0x80)
     raw = data.tobytes()
     points = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
-    starts = leads[piece_starts(points, np.searchsorted(leads, offsets), classes)]
+    starts = leads[splitter.piece_starts(points, np.searchsorted(leads, offsets))]
     ends = np.append(starts[1:], len(data))[:len(starts)]
-    _, first, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    first, piece = distinct_spans(data, starts, ends)
     distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     merges.learn(distinct, known)
     groups = [known[x] for x in distinct]
@@ -163,11 +163,11 @@ def token_sizes(ranks: dict[bytes, int]) -> np.ndarray:
 def _encode_blocks(ranks: dict[bytes, int]):
     """A function of a text array that yields its tokens a block at a time, so
     that no more than a block's results wait in memory."""
-    classes, merges, sizes = character_classes(), Merges(ranks), token_sizes(ranks)
+    splitter, merges, sizes = build_splitter(), Merges(ranks), token_sizes(ranks)
 
     def encode(texts: pa.Array, known: dict[bytes, tuple[int, ...]]) -> Iterator[pa.StructArray]:
         for data, offsets in byte_blocks(texts, ENCODED_BYTES):
-            ids, counts = encode_block(data, offsets, classes, merges, known)
+            ids, counts = encode_block(data, offsets, splitter, merges, known)
             ends = sizes[ids].cumsum() - np.repeat(offsets[:-1], counts)
             yield pa.StructArray.from_arrays([_lists(ids, counts), _lists(ends, counts)], ["ids", "ends"])
 

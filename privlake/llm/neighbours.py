@@ -3,8 +3,9 @@
 A bounded sample's neighbour graph is cut into partitions of equal size; a small
 classifier then learns to name a vector's partition.  It deals out every row,
 and sends each query to its most probable partitions, as many as it takes to
-reach a share of probability that found enough true neighbours in the sample.
-All rows of those partitions are compared with the query.
+reach a share of probability that found enough true neighbours in the sample, and
+to hold as many rows as neighbours are asked for.  All rows of those partitions
+are compared with the query.
 
 Defined results: vectors that are null, zero, of another width than most, or
 hold null or non-finite components take no part; ties go to the smaller id; with
@@ -49,12 +50,17 @@ class Router:
         chance = np.exp(margin - margin.max(axis=1, keepdims=True))
         return chance / chance.sum(axis=1, keepdims=True)
 
-    def probes(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """For each vector, its most probable partitions up to the share."""
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector belongs to."""
+        return self.chances(vectors).argmax(axis=1)
+
+    def probes(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """For each vector, its most probable partitions up to the share, and
+        further ones until they hold at least so many rows."""
         chance = self.chances(vectors)
         order = np.argsort(-chance, axis=1, kind="stable")
         before = np.take_along_axis(chance, order, axis=1).cumsum(axis=1)
-        counts = 1 + (before[:, :-1] < self.share).sum(axis=1)
+        counts = 1 + ((before < self.share) | (sizes[order].cumsum(axis=1) < least))[:, :-1].sum(axis=1)
         return [row[:n] for row, n in zip(order, counts)]
 
 
@@ -140,6 +146,10 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+def _stacked(column: pa.Array) -> np.ndarray:
+    return np.stack(column.to_numpy(zero_copy_only=False))
+
+
 def compare(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest of a block's rows for each query.  A fast product makes a
     short list; what is on it is scored again in one way for all rows, so that
@@ -171,18 +181,24 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, partitions: int = PAR
                        F.col("vec_id") == F.col("doc_id"), "left_semi").toPandas().sort_values("vec_id")
     router = fit_router(_matrix(chosen["embedding"]), partitions, k) if len(chosen) else None
 
+    @arrow_udf("int")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.homes(_stacked(embeddings)) if len(embeddings) else [], pa.int32())
+
+    work = new_work_dir(spark, "neighbours") + "/placed"
+    rows.withColumn("part", home("embedding")).write.parquet(work)
+    homes = spark.read.parquet(work)
+    count_parts = lambda table: {r["part"]: r["count"] for r in table.groupBy("part").count().collect()}
+    row_counts = count_parts(homes)
+    sizes = np.array([row_counts.get(p, 0) for p in range(partitions)])
+
     @arrow_udf("array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
-        given = np.stack(embeddings.to_numpy(zero_copy_only=False)) if len(embeddings) else np.zeros((0, 1))
-        return pa.array(router.probes(given) if len(given) else [], pa.list_(pa.int32()))
-
-    work = new_work_dir(spark, "neighbours") + "/routed"
-    rows.withColumn("parts", route("embedding")).write.parquet(work)
-    routed = spark.read.parquet(work)
-    asked = routed.where(queries).select(F.col("vec_id").alias("query_id"), "embedding", F.explode("parts").alias("part"))
-    homes = routed.select("vec_id", "embedding", F.get("parts", F.lit(0)).alias("part"))
-    blocks = lambda part: {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in part.groupBy("part").count().collect()}
-    row_blocks, query_blocks = blocks(homes), blocks(asked)
+        return pa.array(router.probes(_stacked(embeddings), sizes, k + 1) if len(embeddings) else [], pa.list_(pa.int32()))
+
+    asked = homes.where(queries).select(F.col("vec_id").alias("query_id"), "embedding", F.explode(route("embedding")).alias("part"))
+    blocks = lambda counts: {part: -(-n // BLOCK_ROWS) for part, n in counts.items()}
+    row_blocks, query_blocks = blocks(row_counts), blocks(count_parts(asked))
     number = lambda counts: F.create_map(*(F.lit(x) for p in range(partitions) for x in (p, counts.get(p, 1))))[F.col("part")]
     every = lambda counts: F.explode(F.sequence(F.lit(0), number(counts) - 1))
     keys = ["part", "row_block", "query_block"]

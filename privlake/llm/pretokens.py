@@ -9,7 +9,7 @@ state before a character tells whether a piece begins there."""
 
 from __future__ import annotations
 
-from functools import cache
+from dataclasses import dataclass
 
 import numpy as np
 import tiktoken
@@ -54,11 +54,64 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-@cache
-def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The transition functions that compositions can give, as rows of next
-    states; the number of each composition; the numbers of the kinds' own
-    functions, within a text and as its first character; where pieces begin."""
+@dataclass(frozen=True)
+class Splitter:
+    """Tables that find piece boundaries, built once and sent to the tasks: the
+    class of every code point; the transition functions that compositions can
+    give, as rows of next states; the number of each composition; the numbers of
+    the kinds' own functions, within a text and as its first character; and the
+    states in which a kind begins a piece."""
+
+    classes: np.ndarray
+    act: np.ndarray
+    compose: np.ndarray
+    own: np.ndarray
+    begins: np.ndarray
+
+    def states(self, functions: np.ndarray) -> np.ndarray:
+        """The state after each character, from CLOSED."""
+        n = len(functions)
+        stretches = -(-n // _STRETCH)
+        prefix = np.zeros(stretches * _STRETCH, np.uint8)
+        prefix[:n] = functions
+        prefix = np.ascontiguousarray(prefix.reshape(stretches, _STRETCH).T)
+        for i in range(1, _STRETCH):
+            prefix[i] = self.compose[prefix[i - 1].astype(np.intp) * len(self.act) + prefix[i]]
+        before = np.zeros(stretches, np.intp)
+        if stretches > 1:
+            before[1:] = self.states(prefix[-1, :-1])
+        return self.act.ravel()[prefix.astype(np.intp) * 8 + before].T.ravel()[:n]
+
+    def piece_starts(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces begin in code points of consecutive texts; ``offsets``
+        are the texts' edges."""
+        n = len(points)
+        if not n:
+            return np.zeros(0, np.int64)
+        first = np.zeros(n + 1, np.bool_)
+        first[offsets] = True
+        kinds = self.classes[points]
+        white = kinds == SPACE
+        last = white & ~first[1:] & ~np.append(white[1:], True)
+        kinds[last] = np.where(points[last] == 32, JOINING, LONE)
+        marks = np.flatnonzero(points == 39)
+        if len(marks):
+            padded = np.append(points, [0, 0])
+            one, two = padded[marks + 1], padded[marks + 2]
+            within = ~first[marks + 1]
+            short = within & np.isin(one, [ord(c) for c in "stmd"])
+            pairs = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]
+            long = within & ~first[np.minimum(marks + 2, n)] & np.any([(one == a) & (two == b) for a, b in pairs], axis=0)
+            kinds[marks[short]] = SHORT
+            kinds[marks[long]] = LONG
+        first = first[:-1]
+        states = self.states(self.own.ravel()[first.astype(np.intp) * 8 + kinds])
+        before = np.append(np.uint8(CLOSED), states[:-1]).astype(np.intp)
+        return np.flatnonzero(first | self.begins.ravel()[kinds.astype(np.intp) * 8 + before])
+
+
+def build_splitter() -> Splitter:
+    """The tables of the split pattern."""
     step = np.array([[RULES[kind][0].get(state, RULES[kind][1]) for state in range(8)] for kind in range(8)])
     begins = np.array([[state not in RULES[kind][0] for state in range(8)] for kind in range(8)])
     known = {tuple(range(8)): 0}
@@ -72,49 +125,4 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
                 if (a, b) not in products:
                     products[a, b] = known.setdefault(tuple(then[s] for s in first), len(known))
     compose = np.array([products[a, b] for a in range(len(known)) for b in range(len(known))], np.uint8)
-    return np.array(list(known), np.uint8), compose, np.array(own, np.uint8), begins
-
-
-def _states(functions: np.ndarray) -> np.ndarray:
-    """The state after each character, from CLOSED."""
-    act, compose, _, _ = _functions()
-    n = len(functions)
-    stretches = -(-n // _STRETCH)
-    prefix = np.zeros(stretches * _STRETCH, np.uint8)
-    prefix[:n] = functions
-    prefix = np.ascontiguousarray(prefix.reshape(stretches, _STRETCH).T)
-    for i in range(1, _STRETCH):
-        prefix[i] = compose[prefix[i - 1].astype(np.intp) * len(act) + prefix[i]]
-    before = np.zeros(stretches, np.intp)
-    if stretches > 1:
-        before[1:] = _states(prefix[-1, :-1])
-    return act.ravel()[prefix.astype(np.intp) * 8 + before].T.ravel()[:n]
-
-
-def piece_starts(points: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Where pieces begin in code points of consecutive texts; ``offsets`` are
-    the texts' edges."""
-    n = len(points)
-    if not n:
-        return np.zeros(0, np.int64)
-    first = np.zeros(n + 1, np.bool_)
-    first[offsets] = True
-    kinds = classes[points]
-    white = kinds == SPACE
-    last = white & ~first[1:] & ~np.append(white[1:], True)
-    kinds[last] = np.where(points[last] == 32, JOINING, LONE)
-    marks = np.flatnonzero(points == 39)
-    if len(marks):
-        padded = np.append(points, [0, 0])
-        one, two = padded[marks + 1], padded[marks + 2]
-        within = ~first[marks + 1]
-        short = within & np.isin(one, [ord(c) for c in "stmd"])
-        pairs = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]
-        long = within & ~first[np.minimum(marks + 2, n)] & np.any([(one == a) & (two == b) for a, b in pairs], axis=0)
-        kinds[marks[short]] = SHORT
-        kinds[marks[long]] = LONG
-    _, _, own, begins = _functions()
-    first = first[:-1]
-    states = _states(own.ravel()[first.astype(np.intp) * 8 + kinds])
-    before = np.append(np.uint8(CLOSED), states[:-1]).astype(np.intp)
-    return np.flatnonzero(first | begins.ravel()[kinds.astype(np.intp) * 8 + before])
+    return Splitter(character_classes(), np.array(list(known), np.uint8), compose, np.array(own, np.uint8), begins)

@@ -73,6 +73,21 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashed * np.uint64(0xD6E8FEB86659FD93)
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For spans that lie end to end, the first of each distinct one, and for
+    each span which of these it equals.  Hashes propose equal spans and their
+    bytes decide: a span unlike the one it was taken for counts as distinct."""
+    _, first, number = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    sizes = ends - starts
+    other = starts[first][number]
+    alike = sizes == sizes[first][number]
+    shift = np.repeat(np.where(alike, other - starts, 0), sizes)
+    differs = data != data[np.arange(len(data)) + shift]
+    unlike = np.flatnonzero(~alike | (sums_by_row(differs, np.append(starts, len(data))) > 0))
+    number[unlike] = len(first) + np.arange(len(unlike))
+    return np.append(first, unlike), number
+
+
 def repeats_by_row(hashed: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     """For each row, how many of its spans equal another span counted before."""
     bits = max(1, int(n_rows - 1).bit_length())

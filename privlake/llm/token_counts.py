@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from privlake.llm.bpe import Merges, encode_block, read_ranks, token_sizes
-from privlake.llm.pretokens import character_classes
+from privlake.llm.pretokens import build_splitter
 from privlake.llm.texts import byte_blocks
 from privlake.session import read_table
 
@@ -41,7 +41,7 @@ def join_sections(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray) -> tu
 def section_counter(ranks: dict[bytes, int]):
     """A function of a text and the lengths of its consecutive sections:
     ``n_tokens``, ``n_crossing`` and ``by_section``."""
-    classes, merges, sizes = character_classes(), Merges(ranks), token_sizes(ranks)
+    splitter, merges, sizes = build_splitter(), Merges(ranks), token_sizes(ranks)
 
     @arrow_udf("struct<n_tokens: bigint, n_crossing: bigint, by_section: array<bigint>>")
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -51,7 +51,7 @@ def section_counter(ranks: dict[bytes, int]):
             first = 0
             for data, offsets in byte_blocks(texts):
                 n = len(offsets) - 1
-                ids, counts = encode_block(data, offsets, classes, merges, known)
+                ids, counts = encode_block(data, offsets, splitter, merges, known)
                 leads = np.flatnonzero((data & 0xC0) != 0x80)
                 token_ends = sizes[ids].cumsum()
                 token_starts = token_ends - sizes[ids]

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark import cloudpickle
 
+import privlake
 from privlake.llm import bpe, neighbours, packing, simhash, token_counts
 from privlake.llm.components import connected_components
-from privlake.llm.pretokens import character_classes
+from privlake.llm.pretokens import build_splitter
 from privlake.llm.texts import byte_blocks
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,13 +34,31 @@ def test_encoding_equals_the_public_tokeniser(ranks):
     pick = random.Random(1)
     texts = ["".join(pick.choices(SIGNS, k=pick.randint(0, 40))) for _ in range(4000)]
     texts += ["", "a" * 3000, " " * 2000, "-" * 2001 + "'s", "<|endoftext|>"]
-    classes, merges, known, found = character_classes(), bpe.Merges(ranks), {}, []
+    # Two words that every polynomial hash modulo 2 ** 64 takes for one.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts += [word, word.translate({97: 98, 98: 97}), word]
+    splitter, merges, known, found = build_splitter(), bpe.Merges(ranks), {}, []
     for data, offsets in byte_blocks(pa.array(texts), 10_000):
-        ids, counts = bpe.encode_block(data, offsets, classes, merges, known)
+        ids, counts = bpe.encode_block(data, offsets, splitter, merges, known)
         found += [x.tolist() for x in np.split(ids, counts.cumsum()[:-1])]
     assert found == [public.encode_ordinary(t) for t in texts]
 
 
+@pytest.mark.parametrize("function", [bpe.round_trip, token_counts.section_counter])
+def test_token_functions_need_no_package_on_workers(spark, ranks, function, tmp_path):
+    """Sent by value, a function works where the package can't be imported."""
+    cloudpickle.register_pickle_by_value(privlake)
+    try:
+        (tmp_path / "function").write_bytes(cloudpickle.dumps(function(ranks).func))
+    finally:
+        cloudpickle.unregister_pickle_by_value(privlake)
+    inputs = "pa.array(['two words'])" if function is bpe.round_trip else "(pa.array(['two words']), pa.array([[3, 6]]))"
+    code = f"import pickle, pyarrow as pa\nprint(next(pickle.load(open('function', 'rb'))(iter([{inputs}]))).to_pylist())"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert "[{" in done.stdout, done.stderr
+
+
 def test_decoding_gives_the_bytes_back(spark, ranks):
     texts = [None, "", "don't é 漢字\n\n  x", "a" * 5000]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -117,6 +139,24 @@ def test_neighbours_find_what_all_pairs_find(spark):
     assert len(found) == 600 and hits >= 0.9 * 600
 
 
+def test_queries_go_on_until_enough_rows_are_met():
+    """Partition 0 is certain for the query but holds too few rows."""
+    router = neighbours.Router(np.array([[50.0, 1.0, 2.0, 0.0]]), np.zeros(4), 0.9)
+    probes = router.probes(np.ones((1, 1)), np.array([9, 30, 5, 100]), 21)
+    assert probes[0].tolist() == [0, 2, 1]
+    assert router.probes(np.ones((1, 1)), np.array([9, 1, 5, 2]), 21)[0].tolist() == [0, 2, 1, 3]
+
+
+def test_every_query_gets_all_the_neighbours_it_asks_for(spark):
+    """Most vectors are copies of one, so that other partitions hold few rows."""
+    draw = np.random.default_rng(2)
+    vectors = np.vstack([np.repeat(10 * draw.normal(size=(1, 6)), 600, axis=0), 10 * draw.normal(size=(200, 6))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, "vec_id % 10 = 0").groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 80
+    assert neighbours.nearest(rows.where("vec_id < 15"), "vec_id % 10 = 0").count() == 2 * 14
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     pick = random.Random(7)
     rows = [(i, pick.choice("aaab"), pick.randint(0, 250), i // 3) for i in range(300)] + [(300, None, 950, None), (301, "a", None, 1)]
