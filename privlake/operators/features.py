@@ -4,8 +4,7 @@
   term's UTF-8 bytes, non-negative modulo the bucket count);
 * TF-IDF             - ``IDF`` with ``ln((N + 1) / (df + 1))`` weights, no
   normalisation;
-* word vectors       - skip-gram ``Word2Vec`` averaged per review (unknown
-  words count in the divisor), then ``MinMaxScaler`` to [0, 1].
+* word vectors       - see ``word_vectors``; then ``MinMaxScaler`` to [0, 1].
 
 Vectors convert to ``map<int,double>`` (non-zero buckets only) or
 ``array<double>`` with JVM-side expressions for tabular output.
@@ -13,9 +12,7 @@ Vectors convert to ``map<int,double>`` (non-zero buckets only) or
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, MinMaxScaler, Word2Vec, Word2VecModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, MinMaxScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +20,7 @@ from pyspark.sql import functions as F
 from privlake.functions.columns import as_column
 
 NUM_BUCKETS = 250
-W2V_SIZE = 250
 W2V_MIN_COUNT = 5
-W2V_WINDOW = 5
-DEFAULT_SEED = 11
 
 
 def hashed_term_counts(df: DataFrame, tokens_col: str = "tokens", out_col: str = "features",
@@ -85,30 +79,6 @@ def vocabulary(df: DataFrame, tokens_col: str = "tokens", min_count: int = W2V_M
             .where(F.col("occurrences") >= min_count))
 
 
-@dataclass(frozen=True)
-class Word2VecSettings:
-    vector_size: int = W2V_SIZE
-    min_count: int = W2V_MIN_COUNT
-    window: int = W2V_WINDOW
-    seed: int = DEFAULT_SEED
-    num_partitions: int = 1
-    max_iter: int = 1
-    step_size: float = 0.025
-
-
-def fit_word2vec(df: DataFrame, tokens_col: str = "tokens", out_col: str = "w2v",
-                 settings: Word2VecSettings = Word2VecSettings()) -> Word2VecModel:
-    """Skip-gram vectors.  With one partition, equal input and seed give equal
-    vectors; with more, training is spread over as many tasks, but tasks of one
-    executor update the same vectors in turn, so runs differ.  The vocabulary
-    (words seen ``min_count`` times) and its vectors are held by the driver and
-    broadcast to score rows, so ``min_count`` bounds the model size."""
-    return Word2Vec(vectorSize=settings.vector_size, minCount=settings.min_count,
-                    windowSize=settings.window, seed=settings.seed,
-                    numPartitions=settings.num_partitions, maxIter=settings.max_iter,
-                    stepSize=settings.step_size, inputCol=tokens_col, outputCol=out_col).fit(df)
-
-
 def minmax_scaled(df: DataFrame, in_col: str, out_col: str) -> DataFrame:
     """Rescale every vector position to [0, 1] over all rows; a constant
     position becomes 0.5.  Minimum and maximum come from one distributed

@@ -31,6 +31,7 @@ from privlake.functions.timecols import utc_date, utc_timestamp_literal
 from privlake.operators import features as ft
 from privlake.operators import labels as lb
 from privlake.operators import models as md
+from privlake.operators import word_vectors as wv
 from privlake.plans.reviews import append_run_metrics, feature_job_metrics_rows, kept_reviews
 from privlake.session import new_work_dir, read_table
 from privlake.sources.csv import read_review_csv
@@ -42,15 +43,11 @@ CLASSIFIER = "LogisticRegression"
 FEATURE_SETS = ("hashed_tf", "tf_idf", "word2vec")
 NEW_REVIEWS_FROM = "2026-03-01"
 
-#: Tasks that train the feature jobs' word vectors.  Runs then differ slightly;
-#: one task gives equal vectors each time, at the speed of one core.
-WORD_VECTOR_TASKS = 8
-
 
 @dataclass
 class SentimentSettings:
     num_features: int = ft.NUM_BUCKETS
-    word2vec: ft.Word2VecSettings = field(default_factory=lambda: ft.Word2VecSettings(num_partitions=WORD_VECTOR_TASKS))
+    word2vec: wv.SkipGramSettings = field(default_factory=wv.SkipGramSettings)
     tuning: md.TuningSettings = field(default_factory=md.TuningSettings)
     split_seed: int = md.SPLIT_SEED
     train_fraction: float = md.TRAIN_FRACTION
@@ -100,8 +97,8 @@ def feature_set_builders(tokens: DataFrame, settings: SentimentSettings = Sentim
         return ft.fit_idf(fit_rows(tf), "rawfeatures", "features").transform(tf)
 
     def word2vec() -> DataFrame:
-        model = ft.fit_word2vec(fit_rows(tokens), "tokens", "w2v", settings.word2vec)
-        vectors = model.transform(tokens)
+        model = wv.fit_word_vectors(fit_rows(tokens), "tokens", settings.word2vec)
+        vectors = model.mean_vectors(tokens, "tokens", "w2v")
         scaler = ft.MinMaxScaler(inputCol="w2v", outputCol="features").fit(fit_rows(vectors))
         return scaler.transform(vectors).select(*keys, "sentiment", "label", "features")
 
@@ -338,8 +335,8 @@ def word2vec_features(spark: SparkSession, root: str) -> DataFrame:
     """Scaled mean word vectors per kept review, the same in every run."""
     tokens, _ = labelled_tokens(_reviews(spark, root))
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
-    model = ft.fit_word2vec(tokens, "tokens", "w2v")
-    scaled = ft.minmax_scaled(model.transform(tokens), "w2v", "scaled")
+    means = wv.fit_word_vectors(tokens).mean_vectors(tokens, "tokens", "w2v")
+    scaled = ft.minmax_scaled(means, "w2v", "scaled")
     tokens.unpersist()
     return scaled.select("review_id", "label", vector_to_array("scaled").alias("features"))
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from privlake.operators import features as ft
+from privlake.operators import word_vectors as wv
 from privlake.plans import sentiment
 from tests.murmur import bucket
 
@@ -56,14 +59,46 @@ def test_vocabulary_counts_repeats(spark):
 def test_word2vec_average_counts_unknown_words(spark):
     rows = [(["good", "film"] * 5,), (["bad", "terrible"] * 5,), (["zzz"],), (["good", "zzz"],)]
     df = spark.createDataFrame(rows, "tokens array<string>")
-    model = ft.fit_word2vec(df, settings=ft.Word2VecSettings(vector_size=8, min_count=5))
-    vecs = {r.word: list(r.vector) for r in model.getVectors().collect()}
+    model = wv.fit_word_vectors(df, settings=wv.SkipGramSettings(vector_size=8, min_count=5))
+    vecs = {r.word: [v * wv.UNIT for v in r.vector] for r in model.table.collect()}
     assert set(vecs) == {"good", "film", "bad", "terrible"}
-    out = model.transform(df).select(vector_to_array("w2v").alias("v")).collect()
+    out = model.mean_vectors(df).select(vector_to_array("vector").alias("v")).collect()
     assert out[2].v == [0.0] * 8
     assert out[3].v == pytest.approx([x / 2 for x in vecs["good"]], rel=1e-5)
 
 
+def test_word_vectors_do_not_depend_on_partitioning(spark, monkeypatch):
+    """Also when the vectors are sent to the tasks in several slices."""
+    draw = random.Random(4)
+    rows = [(i, draw.choices("abcdefghij", k=draw.randint(0, 30))) for i in range(300)] + [(300, []), (301, None), (301, ["zz"])]
+    df = spark.createDataFrame(rows, "id long, tokens array<string>")
+    settings = wv.SkipGramSettings(vector_size=6)
+    found = []
+    for parts, slice_words in ((1, 50), (7, 3)):
+        monkeypatch.setattr(wv, "SLICE_WORDS", slice_words)
+        model = wv.fit_word_vectors(df.repartition(parts), settings=settings)
+        means = {(r.id, tuple(r.tokens or ())): r.v for r in model.mean_vectors(df.repartition(parts)).withColumn(
+            "v", vector_to_array("vector")).collect()}
+        found.append((sorted((r.word, tuple(r.vector)) for r in model.table.collect()), means))
+    assert found[0] == found[1]
+    vectors = {w: np.array(v) * wv.UNIT for w, v in found[0][0]}
+    assert set(vectors) == set("abcdefghij") and found[0][1][301, ("zz",)] == [0.0] * 6
+    for (_, tokens), mean in found[0][1].items():
+        assert np.allclose(mean, sum((vectors.get(t, 0) for t in tokens), np.zeros(6)) / max(1, len(tokens)), atol=1e-9)
+
+
+def test_skip_gram_brings_words_of_equal_surroundings_together():
+    draw = np.random.default_rng(1)
+    # Words 0 and 1 stand among 2 to 5, words 6 and 7 among 8 to 11.
+    texts = [[int(draw.integers(2) + 6 * side), int(draw.integers(2, 6) + 6 * side)] * 3 for side in draw.integers(0, 2, 800)]
+    words, owner = np.concatenate(texts), np.repeat(np.arange(800), 6)
+    start = wv.start_vectors([str(i) for i in range(12)], 10, 1)
+    vectors = wv.train_skip_gram(words, owner, start, wv.SkipGramSettings(vector_size=10, epochs=10))
+    vectors -= vectors.mean(axis=0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert min(vectors[0] @ vectors[1], vectors[6] @ vectors[7]) > 0.8 and vectors[0] @ vectors[6] < 0
+
+
 @pytest.fixture(scope="module")
 def hashed_sf001(spark, sf001):
     return sentiment.hashed_term_counts(spark, sf001).collect()
@@ -98,7 +133,7 @@ def test_features_fitted_on_training_rows_only(spark):
     tokens = spark.createDataFrame(rows, "review_id long, landed_at string, sentiment string, label double, "
                                          "tokens array<string>")
     settings = sentiment.SentimentSettings(fit_on_train_only=True,
-                                           word2vec=ft.Word2VecSettings(vector_size=4, min_count=1))
+                                           word2vec=wv.SkipGramSettings(vector_size=4, min_count=1))
     built = {n: b() for n, b in sentiment.feature_set_builders(tokens, settings).items()}
     assert all(df.count() == 40 for df in built.values())
     w2v = built["word2vec"].select(vector_to_array("features").alias("v")).collect()

@@ -15,7 +15,7 @@ GOOD, BAD = "a wonderful moving film {}", "a terrible boring film {}"
 
 @pytest.fixture(scope="module")
 def small():
-    return sentiment.SentimentSettings(word2vec=sentiment.ft.Word2VecSettings(vector_size=4, min_count=1))
+    return sentiment.SentimentSettings(word2vec=sentiment.wv.SkipGramSettings(vector_size=4, min_count=1))
 
 
 def _export(path, n=120):
@@ -30,10 +30,20 @@ def test_job_on_exports_with_two_columns(spark, tmp_path, small):
             for i in range(2)]
     assert [r.feature_set for r in runs[0]] == ["hashed_tf", "tf_idf", "word2vec"]
     assert all(r.n_train + r.n_test == 120 for r in runs[0])
-    assert [(r.n_train, r.n_test) for r in runs[0]] == [(r.n_train, r.n_test) for r in runs[1]]
+    assert runs[0] == runs[1]
     assert runs[0][0].accuracy == 100.0 and runs[0][0].result == "100.0"
 
 
+def test_job_gives_the_same_rows_twice(spark, sf001, tmp_path):
+    """With default settings, on landed reviews in other files each time."""
+    reviews = spark.read.parquet(f"{sf001}/film_reviews.parquet")
+    found = []
+    for files in (2, 5):
+        reviews.repartition(files).write.parquet(str(tmp_path / f"in{files}"))
+        found.append(sentiment.sentiment_job(spark, str(tmp_path / f"in{files}"), str(tmp_path / f"out{files}")).collect())
+    assert found[0] == found[1]
+
+
 def test_classifiers_share_a_split_and_reload(spark, tmp_path, small):
     rows = [(i, None, (GOOD if i % 2 else BAD).format(i), "positive" if i % 2 else "negative") for i in range(80)]
     reviews = spark.createDataFrame(rows, "review_id long, landed_at timestamp, review string, sentiment string")
