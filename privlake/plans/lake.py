@@ -85,9 +85,9 @@ def people_raw_to_processed(spark: SparkSession, root: str) -> DataFrame:
 def csv_to_processed(spark: SparkSession, csv_path: str, out_path: str) -> tuple[DataFrame, dict]:
     """Parse headed review CSV exports (quoted line breaks allowed), drop
     incomplete records, clean the text and write Parquet."""
-    parsed = read_review_csv(spark, csv_path, multi_line=True)
+    parsed = read_review_csv(spark, csv_path, multi_line=True, with_source=True)
     if "file_name" not in parsed.columns:
-        parsed = parsed.withColumn("file_name", F.col("_metadata.file_path"))
+        parsed = parsed.withColumn("file_name", F.col("source_path"))
     kept = quality.drop_null_rows(parsed, REQUIRED)
     out = kept.select(tx.clean_text("review").alias("review"), "sentiment", "file_name")
     out.write.mode("overwrite").parquet(out_path)
