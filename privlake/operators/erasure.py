@@ -16,10 +16,14 @@ from privlake.session import checkpointed
 from privlake.sources.lake import exists, list_folders
 
 
+def _numbers(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all versions, unfinished ones too, oldest first."""
+    return sorted(int(n.removeprefix("version=")) for n in list_folders(spark, table) if n.startswith("version="))
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the finished versions, oldest first."""
-    numbers = (int(name.removeprefix("version=")) for name in list_folders(spark, table) if name.startswith("version="))
-    return sorted(n for n in numbers if exists(spark, f"{table}/version={n}/_SUCCESS"))
+    return [n for n in _numbers(spark, table) if exists(spark, f"{table}/version={n}/_SUCCESS")]
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -34,12 +38,14 @@ def write_version(spark: SparkSession, table: str, rows: DataFrame) -> None:
 
 
 def empty_earlier_versions(spark: SparkSession, table: str) -> None:
-    """Replace the rows of all versions but the newest by none."""
-    for number in _versions(spark, table)[:-1]:
-        path = f"{table}/version={number}"
-        old = spark.read.parquet(path)
-        if not old.isEmpty():
-            spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(path)
+    """Replace the rows of all versions before the newest finished one by none.
+    A run that stopped while it did so leaves files without an end mark behind;
+    these are emptied too."""
+    newest = _versions(spark, table)[-1]
+    schema = read_current(spark, table).schema
+    for path in (f"{table}/version={n}" for n in _numbers(spark, table) if n < newest):
+        if not exists(spark, f"{path}/_SUCCESS") or not spark.read.schema(schema).parquet(path).isEmpty():
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
 def erase_persons(spark: SparkSession, people: str, reviews: str, persons: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str], order
 def merge_latest(spark: SparkSession, table_path: str, delivery: DataFrame, keys: Sequence[str],
                  order: Sequence[str], num_buckets: int = 64) -> DataFrame:
     """Upsert ``delivery`` into the table at ``table_path``; returns its newest
-    rows.  A row wins only with a greater version tuple ``order``."""
+    rows.  A row wins only with a greater version tuple ``order``.  A table is
+    made by the first delivery that has rows."""
     incoming = (latest_per_key(delivery, list(keys), list(order))
                 .withColumn(BUCKET_COL, key_bucket(keys, num_buckets)).persist())
     try:
@@ -49,6 +50,8 @@ def merge_latest(spark: SparkSession, table_path: str, delivery: DataFrame, keys
             (winners.hint("rebalance", BUCKET_COL).write.mode("append").partitionBy(BUCKET_COL).parquet(table_path))
     finally:
         incoming.unpersist()
+    if not exists(spark, table_path):
+        return spark.createDataFrame([], delivery.schema)
     return read_latest(spark, table_path, keys, order)
 
 

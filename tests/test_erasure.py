@@ -42,3 +42,12 @@ def test_unfinished_version_is_ignored_and_replaced(spark, tmp_path):
     assert len(_rows(spark, people)) == 5
     erasure.erase_persons(spark, people, reviews, spark.createDataFrame([(1,)], "person_id long"))
     assert _rows(spark, people) == [(2, "c"), (3, "d"), (None, "e")]
+
+
+def test_leftovers_of_a_stopped_erasure_are_emptied(spark, tmp_path):
+    """A run stopped while it emptied version 1, which has lost its end mark."""
+    people, reviews = _stored(spark, tmp_path)
+    erasure.write_version(spark, people, erasure.read_current(spark, people).where("person_id = 3"))
+    (tmp_path / "people" / "version=1" / "_SUCCESS").unlink()
+    erasure.erase_persons(spark, people, reviews, spark.createDataFrame([(77,)], "person_id long"))
+    assert spark.read.parquet(f"{people}/version=1").isEmpty() and _rows(spark, people) == [(3, "d")]

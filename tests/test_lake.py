@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from privlake.operators import merge, retention, schemas
-from privlake.plans import lake
+from privlake.plans import catalog, lake
 from privlake.sources import lake as lake_src
 
 INV = dt.date(2026, 4, 1)
@@ -67,6 +67,8 @@ def test_merge_keeps_newest_and_is_idempotent(spark, tmp_path):
     assert got == {1: "new", 2: "b", 3: "c"}
     assert out.count() == 3
     assert files[0].items() <= files[1].items() and files[1] == files[2]
+    empty = merge.merge_latest(spark, str(tmp_path / "none"), first.limit(0), ["person_id"], ["updated_at", "change_seq"])
+    assert empty.schema == first.schema and empty.isEmpty()
     merge.compact(spark, table, str(tmp_path / "compact"), ["person_id"], ["updated_at", "change_seq"], 4)
     assert spark.read.parquet(str(tmp_path / "compact")).count() == 3
 
@@ -144,3 +146,45 @@ def test_types_that_do_not_fit_are_reported(spark):
     known, found = (spark.createDataFrame([], f"a {t}").schema.fields for t in ("string", "int"))
     fields, changes = lake_src.merged_fields(known, found)
     assert fields == known and changes == [("a", "type_conflict", "string", "int")]
+
+
+def test_a_stopped_adoption_leaves_the_table_readable(spark, tmp_path, monkeypatch):
+    """Stops before each statement that the adoption of a wider type runs."""
+    folder = str(tmp_path / "events")
+    spark.createDataFrame([(1,)], "code int").write.parquet(folder)
+    lake_src.register_parquet_table(spark, "halted", folder)
+    spark.createDataFrame([(2, "x")], "code long, note string").write.mode("append").parquet(folder)
+    run, stops = type(spark).sql, 0
+    while True:
+        left = [stops]
+
+        def until(session, text, *args):
+            if text.startswith(("CREATE", "DROP", "ALTER")):
+                left[0] -= 1
+                if left[0] < 0:
+                    raise KeyboardInterrupt(text)
+            return run(session, text, *args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark), "sql", until)
+            try:
+                changes = lake_src.register_parquet_table(spark, "halted", folder)
+                break
+            except KeyboardInterrupt:
+                stops += 1
+        assert spark.table("halted").dtypes == [("code", "int")]
+    assert stops == 3 and changes == [("code", "type_changed", "int", "bigint"), ("note", "added", None, "string")]
+    assert sorted(map(tuple, spark.table("halted").collect())) == [(1, None), (2, "x")]
+
+
+def test_catalog_follows_the_crawls(spark, tmp_path):
+    crawls = _crawls(spark, [
+        (1, "raw", "synced", "a", "int", 1), (1, "raw", "synced", "b", "string", 2), (1, "raw", "lost", "x", "int", 1),
+        (2, "raw", "synced", "A", "bigint", 1), (2, "raw", "synced", "c", "array<string>", 2),
+        (3, "raw", "synced", "c", "array<string>", 1), (3, "raw", "synced", "A", "bigint", 2)])
+    for upto in (1, 3, 3):
+        found = catalog.sync_catalog(spark, crawls.where(F.col("crawl_id") <= upto), str(tmp_path)).collect()
+        assert spark.table("raw_lost").dtypes == [("x", "int")] and spark.table("raw_synced").count() == 0
+    assert spark.table("raw_synced").dtypes == [("c", "array<string>"), ("A", "bigint")]
+    day = lambda n: dt.datetime(2026, 1, n)
+    assert {tuple(r) for r in found} == {("raw", "synced", 2, 1, day(2), day(3)), ("raw", "lost", 1, 0, day(1), day(1))}
