@@ -205,6 +205,20 @@ def encoder(ranks: dict[bytes, int]):
     return encode
 
 
+def token_counter(ranks: dict[bytes, int]):
+    """A function of a text column: how many tokens each text has."""
+    splitter, merges = build_splitter(), Merges(ranks)
+
+    @arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[bytes, tuple[int, ...]] = {}
+        for texts in batches:
+            counts = [encode_block(data, offsets, splitter, merges, known)[1] for data, offsets in byte_blocks(texts, ENCODED_BYTES)]
+            yield pa.array(np.concatenate(counts) if counts else [], pa.int64())
+
+    return count
+
+
 def decoder(ranks: dict[bytes, int]):
     """A function of the encoder's result: the bytes of the text."""
     decode_block = _decode_block(ranks)

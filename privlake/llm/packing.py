@@ -7,7 +7,7 @@ left and carry bitmaps of their sources and duplicate clusters; the search
 starts at the tightest bin that has room and goes on to its successors until
 one is compatible, so that no compatible bin is missed.
 
-Defined results: documents without words take no part; a null source or
+Defined results: documents without words or tokens take no part; a null source or
 cluster conflicts with nothing; documents longer than a bin are cut into full
 bins and a rest; an empty table gives an empty result."""
 
@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlake.llm import simhash
+from privlake.llm import bpe, simhash
 from privlake.session import checkpointed, read_table
 
-#: Words in a full sequence.
+#: Words or tokens in a full sequence.
 CAPACITY = 2048
 
 #: Pieces that are packed together, about.
@@ -85,13 +85,6 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROW
             .applyInPandas(pack_shard, "bin_id long, position long, doc_id long, first long, size long"))
 
 
-def packing_items(documents: DataFrame) -> DataFrame:
-    """Documents as packing items: their words, source, and text as cluster."""
-    words = text_words()
-    return documents.select("doc_id", "source", F.size(words).cast("long").alias("size"),
-                            F.xxhash64(words).alias("cluster")).where("size > 0")
-
-
 def near_copy_items(documents: DataFrame) -> DataFrame:
     """Documents as packing items whose cluster is their near-duplicate group.
     Groups are joined by fingerprint, so repeated and null ids do no harm."""
@@ -101,12 +94,15 @@ def near_copy_items(documents: DataFrame) -> DataFrame:
             .select("doc_id", "source", "size", F.col("near_group").alias("cluster")))
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
     """Pack documents without near copies, of which only equal texts are kept
-    apart; their words are counted once and kept."""
-    return pack(checkpointed(packing_items(documents)), capacity)
+    apart, into sequences of at most ``capacity`` tokens.  Tokens are those of
+    the rank file; they are counted once and kept."""
+    items = documents.select("doc_id", "source", bpe.token_counter(ranks)("text").alias("size"),
+                             F.xxhash64(text_words()).alias("cluster"))
+    return pack(checkpointed(items.where("size > 0")), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in the training sequences."""
+    """Every document's place in training sequences, measured in words."""
     return pack(checkpointed(near_copy_items(read_table(spark, root, "documents"))))

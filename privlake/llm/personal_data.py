@@ -2,11 +2,12 @@
 
 Exact rules find e-mail addresses, IPv4 addresses, payment cards and telephone
 numbers.  Generators then propose every other string that could be one of them,
-overlapping ones too: addresses with written-out signs and long groups of digits.
-Boosted trees judge a candidate by its format and its surroundings.  They learn
-from the exact rules' own finds, also in other notations, against digit groups
-that the rules turned down; a threshold calibrated on rows kept apart selects
-what is added.  Exact finds always stay.
+overlapping ones too: addresses of both kinds with written-out or bracketed signs,
+and long groups of digits.  Boosted trees judge a candidate by its format and its
+surroundings.  They learn from the exact rules' own finds, also in other notations,
+against digit groups that the rules turned down and ordinary words put together in
+the same way; a threshold calibrated on rows kept apart selects what is added.
+Exact finds always stay.
 
 Defined results: a null text is empty and has no spans; spans are in code points,
 their end exclusive; equal texts get equal spans."""
@@ -44,7 +45,13 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}(?![A-Za-z0-9])")
-_WRITTEN = re.compile(r"[\w.+-]{1,64}\s?[(\[]at[)\]]\s?[\w-]{1,64}(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]{1,64}){1,8}")
+#: A dot as people write it to keep addresses from being found.
+_DOT = r"(?:(?<!\s)\s*+[(\[{<]\s*+(?:dot|\.)\s*+[)\]}>]\s*+|(?<!\s)\s++dot\s++|\.)"
+#: What follows the mailbox of a written-out address.
+_WRITTEN = re.compile(r"(?<!\s)(?:\s*+(?P<sign>[(\[{<])\s*+at\s*+[)\]}>]\s*+|\s++at\s++)"
+                      rf"(?P<domain>[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++)", re.IGNORECASE)
+_WRITTEN_IP = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?!\.?[0-9])", re.IGNORECASE)
+_SIGNS = re.compile(r"[(\[{<]|dot", re.IGNORECASE)
 
 Span = tuple[int, int, int]
 
@@ -86,12 +93,24 @@ def exact_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda x: (x[0], x[2], x[1]))
 
 
+def _written_emails(text: str) -> Iterator[Span]:
+    """Addresses with a written-out at sign.  A bare "at" counts only before a
+    domain whose dots are written out too, since "at example.com" is a place."""
+    free = 0
+    for m in _WRITTEN.finditer(text):
+        start = m.start()
+        while start > free and (text[start - 1].isalnum() or text[start - 1] in _MAILBOX_SIGNS):
+            start -= 1
+        free = m.end()
+        if start < m.start() and (m["sign"] or _SIGNS.search(m["domain"])):
+            yield start, m.end(), 0
+
+
 def candidates(text: str) -> list[Span]:
     """Strings that might be personal data in some notation."""
-    found = []
-    if "(at)" in text or "[at]" in text:
-        found += [(*m.span(), 0) for m in _WRITTEN.finditer(text)]
+    found = list(_written_emails(text))
     if _DIGIT.search(text):
+        found += [(*m.span(), 1) for m in _WRITTEN_IP.finditer(text) if _SIGNS.search(m[0])]
         for m in _DIGITS.finditer(text):
             n = sum(map(str.isdigit, m[0]))
             if n >= 13:
@@ -111,30 +130,63 @@ def describe(text: str, span: Span) -> list[float]:
     return [kind, len(own), len(digits), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
             len(set(digits)), own.count(" "), own.count("-"), own.count("."), own.count("("), own.count("/"),
             own[0] == "+", bool(digits) and luhn(digits), len(word), word.endswith((":", "=", "#")), word.isalpha(),
+            max((int(g[:9]) for g in groups), default=0), len(_SIGNS.findall(own)),
             before[-1:].isalnum(), before[-1:] in ("-", ".", "/"), after[:1].isalnum(), after[:1] in ("-", "/"),
             sum(map(str.isdigit, before)), sum(map(str.isdigit, after))]
 
 
-FEATURES = len(describe("+1 2", (0, 4, 3)))
+FEATURES = len(describe("+1 2", (0, 4, 3))) + 1
+
+
+def ending(text: str, span: Span) -> str:
+    """The last part of an address, such as a country's; empty for numbers."""
+    return re.findall(r"[a-z0-9-]+", text[span[0]:span[1]].lower())[-1] if span[2] == 0 else ""
 
 
 def other_notations(text: str, span: Span) -> list[tuple[str, Span]]:
-    """The same data as people also write it, in its own surroundings."""
+    """The same data as people also write it, in its own surroundings; e-mail
+    addresses also without their numbers and longer domains."""
     start, end, kind = span
     own = text[start:end]
-    ways = {0: [own.replace("@", "(at)"), own.replace("@", " [at] ").replace(".", " [dot] ")],
-            2: [re.sub(r"[ -]", "", own), re.sub(r"([0-9]{4})(?=[0-9])", r"\1-", re.sub(r"[ -]", "", own))],
+    number = re.sub(r"[ -]", "", own)
+    box, _, domain = re.sub(r"[._-]?[0-9]+", "", own).partition("@")
+    names = [own, f"{box}@{domain}", f"{box}@{'.'.join(domain.split('.')[-2:])}"] if kind == 0 and box else [own]
+    ways = {0: [name.replace("@", at).replace(".", dot) for name in names for at, dot in (
+                ("(at)", "."), (" [at] ", " [dot] "), (" (AT) ", " (DOT) "), (" at ", " dot "))],
+            1: ["[.]".join(own.rsplit(".", 1)), own.replace(".", "[.]"), own.replace(".", " dot ")],
+            2: [number, re.sub(r"([0-9]{4})(?=[0-9])", r"\1-", number)],
             3: [own.lstrip("+"), own.lstrip("+").replace(" ", "-"), re.sub(r"[ ().]+", ".", own.lstrip("+"))]}
+    return [_placed(text, start, end, way, kind) for way in ways[kind] if way != own]
+
+
+def _placed(text: str, start: int, end: int, way: str, kind: int) -> tuple[str, Span]:
+    """``way`` in place of a part of the text, with what stands around it."""
     before, after = text[max(0, start - 24):start], text[end:end + 24]
-    return [(before + way + after, (len(before), len(before) + len(way), kind)) for way in ways.get(kind, []) if way != own]
+    return before + way + after, (len(before), len(before) + len(way), kind)
+
+
+def harmless(text: str, span: Span) -> list[tuple[str, Span]]:
+    """Ordinary words of the text, and numbers too large for an address, in the
+    notations of a find of the same kind."""
+    start, end, kind = span
+    if kind == 1:
+        parts = text[start:end].split(".")
+        parts[start % 4] = str(256 + int(parts[start % 4][-3:]) % 700)
+        return [_placed(text, start, end, sign.join(parts), 1) for sign in ("[.]", " dot ")]
+    words = list(re.finditer(r"(?<![\w@.-])[a-z]{2,12}(?![\w@.-])", text[max(0, start - 400):end + 400]))
+    at = max(0, start - 400)
+    return [_placed(text, at + a.start(), at + c.end(), f"{a[0]} at {b[0]} dot {c[0]}", 0)
+            for a, b, c in zip(words[::9], words[1::9], words[2::9])] if kind == 0 else []
 
 
 @dataclass(frozen=True)
 class Selector:
-    """Trees that judge candidates, and the chance from which one is added."""
+    """Trees that judge candidates, the chance from which one is added, and the
+    endings of known addresses."""
 
     trees: Trees
     threshold: float
+    endings: frozenset[str] = frozenset()
 
     def added(self, text: str, exact: list[Span]) -> list[Span]:
         """Candidates to add: apart from exact finds and each other, likeliest first."""
@@ -142,7 +194,7 @@ class Selector:
         open_ = [c for c in candidates(text) if all(c[1] <= a or b <= c[0] for a, b in taken)]
         if not open_:
             return []
-        chances = self.trees.probability(np.array([describe(text, c) for c in open_], float))
+        chances = self.trees.probability(np.array([[*describe(text, c), ending(text, c) in self.endings] for c in open_], float))
         kept: list[Span] = []
         for chance, span in sorted(zip(chances.tolist(), open_), key=lambda x: (-x[0], x[1])):
             if chance >= self.threshold and all(span[1] <= a or b <= span[0] for a, b, _ in kept):
@@ -153,31 +205,34 @@ class Selector:
 def fit_selector(documents: DataFrame, rows: int = TRAINING_ROWS) -> Selector:
     """Learn from the candidates of about ``rows`` documents."""
 
-    @arrow_udf("array<array<double>>")
+    @arrow_udf("array<struct<label: double, ending: string, values: array<double>>>")
     def examples(texts: pa.Array) -> pa.Array:
         found = []
         for text in plain_texts(texts):
             exact = exact_spans(text)
-            rows = [[1.0, *map(float, describe(t, s))] for x in exact for t, s in [(text, x), *other_notations(text, x)]
-                    if s[2] != 1]
-            rows += [[0.0, *map(float, describe(text, c))] for c in candidates(text)
-                     if all(c[1] <= a or b <= c[0] for a, b, _ in exact)]
-            found.append(rows)
-        return pa.array(found, pa.list_(pa.list_(pa.float64())))
+            good = [y for x in exact for y in [(text, x), *other_notations(text, x)]]
+            bad = [(text, c) for c in candidates(text) if all(c[1] <= a or b <= c[0] for a, b, _ in exact)]
+            bad += [y for x in exact for y in harmless(text, x)]
+            found.append([{"label": label, "ending": ending(t, x), "values": list(map(float, describe(t, x)))}
+                          for label, rows in ((1.0, good), (0.0, bad)) for t, x in rows])
+        return pa.array(found, pa.list_(pa.struct([("label", pa.float64()), ("ending", pa.string()),
+                                                   ("values", pa.list_(pa.float64()))])))
 
     ids = documents.where("doc_id is not null").select("doc_id")
     known = (documents.select("doc_id", "text").join(F.broadcast(sampled_ids(ids, rows)), "doc_id")
-             .select("doc_id", F.explode(examples("text")).alias("example")).toPandas())
-    known = known.assign(key=known["example"].map(tuple)).sort_values(["doc_id", "key"])
+             .select("doc_id", F.explode(examples("text")).alias("example")).select("doc_id", "example.*").toPandas())
+    known = known.assign(key=known["values"].map(tuple)).sort_values(["doc_id", "label", "ending", "key"])
     if known.empty:
         return Selector(fit_trees(np.zeros((0, FEATURES)), np.zeros(0)), 2.0)
-    values, apart = np.stack(known["example"]), (known["doc_id"] % 3 == 0).to_numpy()
+    apart = (known["doc_id"] % 3 == 0).to_numpy()
+    endings = frozenset(known["ending"][~apart & (known["label"] == 1)]) - {""}
+    values = np.column_stack([known["label"], np.stack(known["values"]), known["ending"].isin(endings)]).astype(float)
     trees = fit_trees(values[~apart, 1:], values[~apart, 0], n_trees=40, depth=3)
     chances, labels = trees.probability(values[apart, 1:]), values[apart, 0]
     order = np.argsort(-chances, kind="stable")
     right = labels[order].cumsum() / np.arange(1, len(order) + 1)
     good = np.flatnonzero(right >= PRECISION)
-    return Selector(trees, max(0.5, float(chances[order[good[-1]]])) if len(good) else 2.0)
+    return Selector(trees, max(0.5, float(chances[order[good[-1]]])) if len(good) else 2.0, endings)
 
 
 def find_spans(selector: Selector):

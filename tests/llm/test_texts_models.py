@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -131,3 +132,36 @@ def test_personal_data(corpus, spark):
     assert clean[2][1:] == ("call <phone> now", 16) and clean[3][1:] == (None, None)
     assert "<email>" in clean[0][1] and "<ip>" in clean[0][1] and "4111 1111" not in clean[1][1]
     assert personal_data.fit_selector(documents.limit(0)).added("call 030 1234567", []) == []
+
+
+#: The exact formats as plain patterns, with what a match must also fulfil.
+PLAIN = {
+    0: (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    1: (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+    2: (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(re.sub("[ -]", "", m)) <= 19 and personal_data.luhn(re.sub("[ -]", "", m))),
+    3: (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+
+
+def test_exact_formats_equal_plain_patterns():
+    pick = random.Random(11)
+    pieces = [*"0123456789.-+@ (a%é", "4111 1111 1111 1111", "10.0.0.", "255", "256", "+49 30 ", "x@y.z", "00000000"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(pieces, k=pick.randint(0, 14)))
+        expected = [(m.start(), m.end(), kind) for kind, (pattern, fits) in PLAIN.items()
+                    for m in re.finditer(pattern, text) if fits(m[0])]
+        assert personal_data.exact_spans(text) == sorted(expected, key=lambda x: (x[0], x[2])), text
+
+
+def test_written_out_addresses_are_found(spark):
+    """Made-up addresses among ordinary words; the trees see only exact ones."""
+    pick = random.Random(3)
+    words = "we looked at one dot and then left home by noon with red paint for them".split()
+    texts = [f"{' '.join(pick.choices(words, k=30))} {pick.choice(words)}.{i}@mail{i % 9}.example.com {' '.join(pick.choices(words, k=9))} "
+             f"{pick.randint(1, 255)}.{pick.randint(0, 255)}.0.{i % 256} {' '.join(pick.choices(words, k=30))}" for i in range(400)]
+    selector = personal_data.fit_selector(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    find = lambda text: [text[a:b] for a, b, _ in selector.added(text, personal_data.exact_spans(text))]
+    for address in ("jane (AT) example (DOT) com", "jane at example dot com", "jane [at] mail.example.com", "10.0.0[.]7"):
+        assert find(f"please ask {address} about it") == [address], address
+    for text in ("we looked at one dot and then left", "at noon by the dot", "we met at example.com", "part 300[.]1[.]2[.]3",
+                 "a" * 100_000 + " at " + "b" * 100_000, " " * 100_000 + "at" + " dot" * 20_000):
+        assert find(text) == []

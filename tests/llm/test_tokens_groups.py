@@ -6,6 +6,7 @@ import os
 import random
 import subprocess
 import sys
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -190,3 +191,17 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
 
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 5, 4, 3], ["a", "b", "a", "c"], [None] * 4, 10) == [0, 1, 1, 0]
+
+
+def test_sequences_hold_no_more_tokens_than_they_should(spark, ranks):
+    public = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pick = random.Random(8)
+    texts = ["".join(pick.choices(SIGNS + ["word ", "漢字"], k=pick.randint(0, 400))) for _ in range(150)] + [None, "", "a b " * 2000]
+    documents = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    rows = packing.pack_documents(documents, ranks, capacity=500).collect()
+    bins, tokens = Counter(), Counter()
+    for r in rows:
+        bins[r.bin_id] += r.size
+        tokens[r.doc_id] += r.size
+    assert max(bins.values()) <= 500 and sum(bins.values()) > 0.9 * 500 * (len(bins) - 1)
+    assert tokens == Counter({i: len(public.encode_ordinary(t or "")) for i, t in enumerate(texts)})
