@@ -6,11 +6,12 @@ return the columns of ``documents``."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from privlake.llm import packing, personal_data, quality_classifier, quality_rules, simhash
+from privlake.llm import bpe, packing, personal_data, quality_classifier, quality_rules, simhash
 from privlake.session import new_work_dir, read_table
 
 
@@ -39,8 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the documents to training sequences."""
-    return packing.pack_documents(docs)
+    """Assign the documents to training sequences, counted in tokens of the rank
+    file in ``TOKENIZER_DIR``."""
+    return packing.pack_documents(docs, bpe.read_ranks(os.environ["TOKENIZER_DIR"]))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
