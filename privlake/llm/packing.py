@@ -100,7 +100,7 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], capacity: int
     the rank file; they are counted once and kept."""
     items = documents.select("doc_id", "source", bpe.token_counter(ranks)("text").alias("size"),
                              F.xxhash64(text_words()).alias("cluster"))
-    return pack(checkpointed(items.where("size > 0")), capacity)
+    return pack(checkpointed(items), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
