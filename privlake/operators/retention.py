@@ -3,6 +3,7 @@ key prefix.  The result is a plan only; nothing is moved or deleted."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,14 @@ def retention_plan(inventory: DataFrame, bucket: str | None = None,
         .withColumn("action", lifecycle_action(F.col("object_key"), F.col("age_days"), rules))
 
 
+def file_retention(files: DataFrame, as_of: dt.date, rules=LIFECYCLE_RULES) -> DataFrame:
+    """(object_key, size_bytes, age_days, action) of listed files (object_key,
+    size_bytes, modified_at) on the day ``as_of``."""
+    age = F.datediff(F.lit(as_of), utc_date("modified_at")).cast("int")
+    return (files.select("object_key", "size_bytes", age.alias("age_days"))
+            .withColumn("action", lifecycle_action(F.col("object_key"), F.col("age_days"), rules)))
+
+
 def zone_of(key: Column) -> Column:
     """Key up to and including its first '/', or '' without one."""
     return F.regexp_extract(key, "^([^/]*/)", 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from privlake.functions.timecols import utc_date
 from privlake.operators import retention as rt
 from privlake.session import read_table
+from privlake.sources.files import list_files
 
 # The bucket holding the lake's zones.
 LAKE_BUCKET = "acme-lake-zone"
@@ -28,6 +29,12 @@ def retention_plan(spark: SparkSession, root: str) -> DataFrame:
     return rt.retention_plan(inventory(spark, root), LAKE_BUCKET)
 
 
+def folder_retention(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """Lifecycle action of every file that a lake folder really holds, from a
+    listing of the folder alone.  Nothing is moved or deleted."""
+    return rt.file_retention(list_files(spark, folder), as_of)
+
+
 def retention_summary(spark: SparkSession, root: str) -> DataFrame:
     """Objects and bytes per lifecycle action."""
     return (rt.retention_plan(inventory(spark, root), LAKE_BUCKET)
