@@ -133,6 +133,10 @@ SELECT d.dimension, make_timestamp(days.pu) AS period_start, coalesce(agg.n, 0):
 FROM dims d CROSS JOIN days LEFT JOIN agg ON agg.dimension = d.dimension AND agg.pu = days.pu
 """
 
+SILENT_DAYS_SQL = f"""
+SELECT dimension, period_start, n_points, average FROM ({FRESHNESS_ALARM_SQL}) WHERE state = 'ALARM'
+"""
+
 ALARM_TRANSITIONS_SQL = f"""
 WITH dims AS (SELECT DISTINCT dimension FROM metric_points WHERE metric = 'failed_tasks'),
 periods AS (SELECT epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') + k * 300000000 AS pu FROM range(25920) t(k)),

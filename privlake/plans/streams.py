@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from privlake.plans import sentiment
 from privlake.plans.monitoring import QUARTER
 from privlake.session import new_work_dir, read_table
-from privlake.streaming import alarm, ingest, live_sentiment
+from privlake.streaming import alarm, freshness, ingest, live_sentiment
 
 
 def continuous_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +25,15 @@ def streaming_failure_alarm(spark: SparkSession, root: str) -> DataFrame:
                                     file_glob="metric_points.parquet", start=QUARTER[0], end=QUARTER[1])
 
 
+def streaming_freshness_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """Days without new objects per bucket, after a streaming run over all
+    monitoring points; the end of the points closes every day."""
+    state = f"{new_work_dir(spark, 'freshness-stream')}/state"
+    freshness.start_freshness_stream(spark, root, state, f"{state}-checkpoint", *QUARTER,
+                                     file_glob="metric_points.parquet").awaitTermination()
+    return freshness.closed_alarms(spark, state, *QUARTER)
+
+
 def live_sentiment_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Predicted sentiment per hour of the reviews landed since March 2026, by
     the model trained on earlier ones."""

@@ -34,7 +34,7 @@ LATENESS = "6 days"
 KEYS = ["dimension", "period_us"]
 
 
-def _period_month(period_us: str = "period_us"):
+def period_month(period_us: str = "period_us"):
     """yyyyMM of the UTC date a period starts on."""
     day = F.lit(86_400_000_000)
     d = F.date_from_unix_date(((F.col(period_us) - F.pmod(F.col(period_us), day)) / day).cast("int"))
@@ -45,12 +45,12 @@ TOTALS_SCHEMA = "dimension string, period_us long, n_points long, total double"
 VERSIONS_SCHEMA = "period_month int, version long, batch_id long"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumns({"period_month": _period_month(), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+def write_updates(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumns({"period_month": period_month(), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period_month", "batch_id").parquet(path))
 
 
-def _versions(spark: SparkSession, state_root: str, batch_id: int) -> dict[int, int]:
+def stored_versions(spark: SparkSession, state_root: str, batch_id: int) -> dict[int, int]:
     """Which batch wrote the newest totals of each month, as of a batch."""
     if batch_id < 0:
         return {}
@@ -58,7 +58,7 @@ def _versions(spark: SparkSession, state_root: str, batch_id: int) -> dict[int,
     return {r.period_month: r.version for r in rows}
 
 
-def _totals(spark: SparkSession, state_root: str, versions: dict[int, int]) -> DataFrame:
+def stored_totals(spark: SparkSession, state_root: str, versions: dict[int, int]) -> DataFrame:
     """The stored totals of the given months, each in its version."""
     parts = [f"{state_root}/totals/{version}/period_month={month}" for month, version in sorted(versions.items())]
     if not parts:
@@ -66,6 +66,26 @@ def _totals(spark: SparkSession, state_root: str, versions: dict[int, int]) -> D
     return spark.read.schema(TOTALS_SCHEMA).parquet(*parts)
 
 
+def add_to_totals(session: SparkSession, state_root: str, delta: DataFrame, batch_id: int) -> dict[int, int]:
+    """Add a batch's counts and sums per period to the totals of the months it
+    touches.  Returns which batch wrote the newest totals of each month."""
+    months = [r[0] for r in delta.select(period_month()).distinct().collect()]
+    versions = stored_versions(session, state_root, batch_id - 1)
+    stored = stored_totals(session, state_root, {m: v for m, v in versions.items() if m in months})
+    totals = (stored.unionByName(delta).groupBy(*KEYS)
+              .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
+    (totals.withColumn("period_month", period_month()).write.mode("overwrite")
+     .partitionBy("period_month").parquet(f"{state_root}/totals/{batch_id}"))
+    return versions | dict.fromkeys(months, batch_id)
+
+
+def finish_batch(session: SparkSession, state_root: str, versions: dict[int, int], batch_id: int) -> None:
+    """Record the totals' versions: the last step of a batch."""
+    rows = [(month, version, batch_id) for month, version in sorted(versions.items())]
+    (session.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("overwrite")
+     .parquet(f"{state_root}/versions/{batch_id}"))
+
+
 def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
                        rule: al.AlarmRule = al.FAILED_TASKS, start: dt.datetime | None = None,
                        end: dt.datetime | None = None, max_files_per_trigger: int | None = None,
@@ -88,21 +108,13 @@ def start_alarm_stream(spark: SparkSession, source: str, state_root: str, checkp
                  .agg(F.count(F.lit(1)).alias("n_points"), F.sum("value").alias("total"))
                  .persist())
         try:
-            months = [r[0] for r in delta.select(_period_month()).distinct().collect()]
-            versions = _versions(session, state_root, batch_id - 1)
-            stored = _totals(session, state_root, {m: v for m, v in versions.items() if m in months})
-            totals = (stored.unionByName(delta).groupBy(*KEYS)
-                      .agg(F.sum("n_points").alias("n_points"), F.sum("total").alias("total")))
-            (totals.withColumn("period_month", _period_month()).write.mode("overwrite")
-             .partitionBy("period_month").parquet(f"{state_root}/totals/{batch_id}"))
-            if months:
-                written = _totals(session, state_root, dict.fromkeys(months, batch_id))
+            versions = add_to_totals(session, state_root, delta, batch_id)
+            if touched := {m: v for m, v in versions.items() if v == batch_id}:
+                written = stored_totals(session, state_root, touched)
                 state = F.when(rule.breached(F.col("total")), "ALARM").otherwise("OK")
-                _write_batch(written.join(delta, KEYS, "left_semi").withColumn("state", state),
+                write_updates(written.join(delta, KEYS, "left_semi").withColumn("state", state),
                              f"{state_root}/alarm_updates", batch_id)
-            rows = [(m, v, batch_id) for m, v in sorted((versions | dict.fromkeys(months, batch_id)).items())]
-            (session.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("overwrite")
-             .parquet(f"{state_root}/versions/{batch_id}"))
+            finish_batch(session, state_root, versions, batch_id)
         finally:
             delta.unpersist()
 
@@ -117,7 +129,7 @@ def current_alarms(spark: SparkSession, state_root: str, rule: al.AlarmRule = al
     if exists(spark, f"{state_root}/versions"):
         written = spark.read.schema(VERSIONS_SCHEMA).option("recursiveFileLookup", True).parquet(f"{state_root}/versions")
         newest = {r[0]: r[1] for r in written.groupBy("period_month").agg(F.max("version")).collect()}
-    totals = _totals(spark, state_root, newest)
+    totals = stored_totals(spark, state_root, newest)
     return al.as_timestamp(totals.where(rule.breached(F.col("total")))).select(
         "dimension", "period_start", "n_points", "total")
 
