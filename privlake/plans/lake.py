@@ -22,7 +22,8 @@ from privlake.operators import labels as lb
 from privlake.operators import policy as pol
 from privlake.operators import quality
 from privlake.plans.reviews import REQUIRED
-from privlake.session import new_work_dir, read_table
+from privlake.session import checkpointed, new_work_dir, read_table
+from privlake.sources import compaction
 from privlake.sources import lake as lake_src
 from privlake.sources.csv import read_review_csv
 
@@ -61,6 +62,19 @@ def reviews_raw_to_processed(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def compact_reviews(spark: SparkSession, raw: str, merged: str) -> DataFrame:
+    """Merge the small files that continuous ingestion left in the raw zone;
+    rows and files of each landed date as readers see them."""
+    def files_per_date(name: str) -> DataFrame:
+        day = F.regexp_extract("folder", "landed_date=(.*)", 1).try_cast("date")
+        return compaction.live_files(spark, raw, merged).groupBy(day.alias("landed_date")).agg(F.count("path").alias(name))
+
+    before = checkpointed(files_per_date("n_files_before"))
+    compaction.merge_small_files(spark, raw, merged)
+    rows = compaction.read_once(spark, raw, merged).groupBy("landed_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows.join(before, "landed_date").join(files_per_date("n_files_after"), "landed_date")
+
+
 # ---------------------------------------------------------------- people
 
 def people_to_processed(spark: SparkSession, feed: DataFrame, policy_table: DataFrame,
