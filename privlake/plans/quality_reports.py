@@ -116,3 +116,41 @@ def processed_privacy_audit(spark: SparkSession, root: str) -> DataFrame:
     written = lake.people_to_processed(spark, read_table(spark, root, "people_raw"),
                                        read_table(spark, root, "mask_policy"), out)
     return privacy_audit(written)
+
+
+READABLE_COLUMNS = ("cpf", "phone", "amount")
+
+
+def standing_out(masked: DataFrame, columns=READABLE_COLUMNS) -> DataFrame:
+    """For each combination of ``columns``, how many persons share their masked
+    values with nobody else, and the sizes of the groups that share them.
+
+    NULL agrees with NULL only.  All combinations come from one pass, counted in
+    each task before the shuffle.  Without persons the counts are 0 and the group
+    sizes NULL."""
+    n = len(columns)
+    names = {mask: "+".join(c for i, c in enumerate(columns) if not mask >> (n - 1 - i) & 1) for mask in range(2 ** n - 1)}
+    combinations = masked.sparkSession.createDataFrame(list(names.items()), "mask long, combination string")
+    groups = masked.cube(*columns).agg(F.grouping_id().alias("mask"), F.count(F.lit(1)).alias("size"))
+    size = F.col("size")
+    sizes = groups.groupBy("mask").agg(F.sum(size).alias("n_persons"), F.count(size).alias("n_groups"),
+                                       F.count_if(size == 1).alias("n_unique"), F.min(size).alias("smallest_group"),
+                                       F.max(size).alias("largest_group"))
+    return combinations.join(sizes, "mask", "left").drop("mask").fillna(0, ["n_persons", "n_groups", "n_unique"])
+
+
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Persons of the processed zone who stand out by what their masks leave readable."""
+    return standing_out(lake.people_raw_to_processed(spark, root))
+
+
+REIDENTIFICATION_RISK_SQL = f"""
+WITH p AS ({lake.PEOPLE_PROCESSED_SQL}),
+g AS (SELECT concat_ws('+', CASE WHEN grouping(cpf) = 0 THEN 'cpf' END, CASE WHEN grouping(phone) = 0 THEN 'phone' END,
+                       CASE WHEN grouping(amount) = 0 THEN 'amount' END) AS combination, count(*) AS size
+      FROM p GROUP BY CUBE (cpf, phone, amount))
+SELECT combination, sum(size)::BIGINT AS n_persons, count(*)::BIGINT AS n_groups,
+       count(*) FILTER (WHERE size = 1)::BIGINT AS n_unique, min(size)::BIGINT AS smallest_group,
+       max(size)::BIGINT AS largest_group
+FROM g WHERE combination <> '' GROUP BY combination
+"""
