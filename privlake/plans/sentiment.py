@@ -450,10 +450,10 @@ def score_reviews(new_reviews: DataFrame, model_path: str, labels_path: str, pre
     return out
 
 
-def save_history_model(reviews: DataFrame, out_root: str) -> tuple[str, str]:
-    """Tune and save the hashed-TF model on reviews landed before March 2026;
+def save_history_model(reviews: DataFrame, out_root: str, before: str = NEW_REVIEWS_FROM) -> tuple[str, str]:
+    """Tune and save the hashed-TF model on reviews landed before a date (UTC);
     the paths of the model and its labels."""
-    tokens, indexer = labelled_tokens(reviews.where(F.col("landed_at") < utc_timestamp_literal(NEW_REVIEWS_FROM)))
+    tokens, indexer = labelled_tokens(reviews.where(F.col("landed_at") < utc_timestamp_literal(before)))
     hashed = ft.hashed_term_counts(tokens, "tokens", "features")
     (result,) = evaluate_classifiers(hashed, "hashed_tf", f"{out_root}/output")
     indexer.write().overwrite().save(f"{out_root}/output/label_index")
@@ -468,17 +468,21 @@ def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
                          *save_history_model(df, out), f"{out}/curated/review_predictions")
 
 
-def accuracy_by_week(reviews: DataFrame, since: str, model_path: str, labels_path: str) -> DataFrame:
-    """A saved model's accuracy per landing week (``week_start``, a Monday in
-    UTC) on labelled reviews that first landed at or after ``since``.  Repeated
+def unseen_reviews(reviews: DataFrame, since: str) -> DataFrame:
+    """Labelled reviews that first landed at or after ``since``.  Repeated
     deliveries with one landing time count once."""
     cut = utc_timestamp_literal(since)
     earlier = reviews.where(F.col("landed_at") < cut).select("review_id").distinct()
-    judged = (reviews.where((F.col("landed_at") >= cut) & F.col("sentiment").isNotNull() & F.col("review").isNotNull())
-              .select("review_id", "landed_at", "review", "sentiment")
-              .dropDuplicates(["review_id", "landed_at"]).join(earlier, "review_id", "left_anti"))
+    return (reviews.where((F.col("landed_at") >= cut) & F.col("sentiment").isNotNull() & F.col("review").isNotNull())
+            .select("review_id", "landed_at", "review", "sentiment")
+            .dropDuplicates(["review_id", "landed_at"]).join(earlier, "review_id", "left_anti"))
+
+
+def accuracy_by_week(reviews: DataFrame, since: str, model_path: str, labels_path: str) -> DataFrame:
+    """A saved model's accuracy per landing week (``week_start``, a Monday in
+    UTC) on the reviews that are unseen ``since`` a date."""
     right = F.count_if(F.col("sentiment_predicted") == F.col("sentiment"))
-    return (predict_sentiment(judged, model_path, labels_path)
+    return (predict_sentiment(unseen_reviews(reviews, since), model_path, labels_path)
             .groupBy(F.trunc(utc_date("landed_at"), "week").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("n_reviews"), right.alias("n_correct"),
                  (100.0 * right / F.count(F.lit(1))).alias("accuracy")))
