@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -99,6 +102,22 @@ def test_skip_gram_brings_words_of_equal_surroundings_together():
     assert min(vectors[0] @ vectors[1], vectors[6] @ vectors[7]) > 0.8 and vectors[0] @ vectors[6] < 0
 
 
+def test_training_time_and_memory_are_bounded_by_the_tokens_and_the_words():
+    draw = np.random.default_rng(2)
+    words, texts = np.minimum(draw.zipf(1.3, 60_000), 19_999), np.arange(60_000) // 60
+    start, begin = wv.start_vectors([str(i) for i in range(20_000)], 250, 1), time.perf_counter()
+    wv.train_skip_gram(words, texts, start, wv.SkipGramSettings())
+    assert time.perf_counter() - begin < 2
+
+    # Made up for the test: each word once.
+    group = pa.table({"order": [1, 2], "tokens": [[f"w{i}" for i in range(10_000)], [f"v{i}" for i in range(10_000)]]})
+    tracemalloc.start()
+    wv._group_trainer(wv.SkipGramSettings(epochs=1))(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4.5 * start.nbytes
+
+
 @pytest.fixture(scope="module")
 def hashed_sf001(spark, sf001):
     return sentiment.hashed_term_counts(spark, sf001).collect()
