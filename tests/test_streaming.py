@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from privlake.operators import alarms as al
+from privlake.plans import streams
 from privlake.streaming import alarm, ingest
 
 T0 = dt.datetime(2026, 1, 1, 0, 0)
@@ -21,11 +22,24 @@ def _arrive(staged, landing, i):
     import glob
     import shutil
 
-    landing.mkdir(exist_ok=True)
+    landing.mkdir(parents=True, exist_ok=True)
     (part,) = glob.glob(f"{staged}/f{i}/part-*.parquet")
     shutil.copy(part, landing / f"arrival-{i}.parquet")
 
 
+def test_ingest_reads_tables_of_one_file_and_of_many(spark, tmp_path):
+    """A file beside the table isn't part of it."""
+    rows = [(i, 1, 1, f"text {i}", "positive", T0, T0, "f") for i in range(6)]
+    _write_files(spark, rows, ingest.FILM_REVIEWS_SCHEMA, str(tmp_path / "staged"), 2)
+    _arrive(tmp_path / "staged", tmp_path / "many" / "film_reviews.parquet", 0)
+    _arrive(tmp_path / "staged", tmp_path / "many" / "film_reviews.parquet", 1)
+    _arrive(tmp_path / "staged", tmp_path / "one", 0)
+    (tmp_path / "one" / "arrival-0.parquet").rename(tmp_path / "one" / "film_reviews.parquet")
+    _arrive(tmp_path / "staged", tmp_path / "one", 1)
+    assert sorted(r.review_id for r in streams.continuous_ingest(spark, str(tmp_path / "many")).collect()) == list(range(6))
+    assert sorted(r.review_id for r in streams.continuous_ingest(spark, str(tmp_path / "one")).collect()) == [0, 2, 4]
+
+
 def test_ingest_survives_restart(spark, tmp_path):
     schema = ingest.FILM_REVIEWS_SCHEMA
     rows = [(i, 1, 1, f"text {i}", "positive", T0, T0 + dt.timedelta(days=i % 3), "f") for i in range(30)]
