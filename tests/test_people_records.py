@@ -47,6 +47,13 @@ def test_export_keeps_each_requesting_person_apart(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "records").glob("person_id=*")) == ["person_id=1", "person_id=3"]
 
 
+def test_export_is_written_by_several_tasks(spark, tmp_path):
+    people = spark.createDataFrame([version(i, "A", 1, i) for i in range(40)], PEOPLE)
+    export_persons(spark, people, spark.createDataFrame([], REVIEWS), people, str(tmp_path / "records"))
+    files = [p.name for p in (tmp_path / "records").glob("person_id=*/part-*")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+
+
 def test_export_without_requests_is_empty(spark, tmp_path):
     people, reviews = spark.createDataFrame([version(1, "A", 1, 1)], PEOPLE), spark.createDataFrame([], REVIEWS)
     assert export_persons(spark, people, reviews, people.limit(0), str(tmp_path / "records")).count() == 0
