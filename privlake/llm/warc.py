@@ -69,7 +69,7 @@ def write_archives(captures: DataFrame, path: str, written: datetime | None = No
     payload = F.coalesce(F.col("html"), F.lit(""))
     (captures.select("page_id", "url", payload.alias("payload"), F.monotonically_increasing_id().alias("key"))
      .withColumn("bytes", F.octet_length("payload").cast("long")).withColumn("digest", base32_sha1(F.col("payload")))
-     .write.parquet(f"{work}/captures"))
+     .write.option("compression", "zstd").parquet(f"{work}/captures"))
     rows = spark.read.parquet(f"{work}/captures")
     slim = rows.where(F.col("bytes") >= least_revisit).select("key", "digest", "page_id")
     stored = checkpointed(slim.groupBy("digest").agg(F.max(F.struct("page_id", "key")).alias("stored"), F.count("*").alias("size"))

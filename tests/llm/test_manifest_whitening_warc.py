@@ -179,3 +179,11 @@ def test_refers_to_names_the_stored_page(spark):
     captures = spark.createDataFrame([("a", 5, None), ("b", 1, "a"), ("c", 2, "a"), ("d", 3, "gone")],
                                      "record_id string, page_id long, refers_to string")
     assert {(r.page_id, r.refers_to) for r in warc.resolve_revisits(captures).collect()} == {(5, None), (1, 5), (2, 5), (3, None)}
+
+
+def test_captures_are_kept_small_until_they_are_archived(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "new_work_dir", lambda spark, name: str(tmp_path / f"{name}-1"))
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>made up</p>")], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    files = list((tmp_path / "warc-1" / "captures").glob("part-*"))
+    assert files and all(".zstd." in f.name for f in files)
