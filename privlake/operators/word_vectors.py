@@ -63,11 +63,14 @@ def start_vectors(words: list[str], size: int, seed: int) -> np.ndarray:
     return vectors
 
 
-def _learn(table: np.ndarray, slopes: np.ndarray, at: np.ndarray, rows: np.ndarray, step: float) -> None:
-    """Move different vectors along their slopes, each by a step that shrinks
-    with the slopes it has seen (``slopes``)."""
-    slopes[at] += np.einsum("ij,ij->i", rows, rows) / rows.shape[1]
-    table[at] += rows * (step / np.sqrt(slopes[at] + 1e-8))[:, None]
+def _learn(table: np.ndarray, slopes: np.ndarray, at: np.ndarray, old: np.ndarray, rows: np.ndarray, step: float) -> None:
+    """Move different vectors (``old``) along their slopes, each by a step that
+    shrinks with the slopes it has seen (``slopes``)."""
+    seen = slopes[at] + np.einsum("ij,ij->i", rows, rows) / rows.shape[1]
+    slopes[at] = seen
+    rows *= (step / np.sqrt(seen + 1e-8))[:, None]
+    rows += old
+    table[at] = rows
 
 
 def train_skip_gram(words: np.ndarray, texts: np.ndarray, start: np.ndarray, settings: SkipGramSettings) -> np.ndarray:
@@ -93,17 +96,26 @@ def train_skip_gram(words: np.ndarray, texts: np.ndarray, start: np.ndarray, set
     for _ in range(settings.epochs):
         for at in range(0, len(words) - window, _BATCH):
             noise = np.searchsorted(weight, draw.random(_NOISE)).clip(max=len(start) - 1)
-            own, places = np.unique(np.concatenate([words[at:at + _BATCH + window], noise]), return_inverse=True)
+            own, places = np.unique(words[at:at + _BATCH + window], return_inverse=True)
+            # Random words are only ever contrasted with, so they need no row of their own.
+            others, columns = np.unique(np.concatenate([own, noise]), return_inverse=True)
             owner = texts[at:at + _BATCH + window]
-            counted = nearness * ((owner[left] == owner[right]) & (owner[left] >= 0))
-            pairs = np.bincount(places[left] * len(own) + places[right], counted, len(own) ** 2).reshape(len(own), -1)
-            pairs = (pairs + pairs.T).astype(np.float32)
-            drawn = np.bincount(places[-_NOISE:], minlength=len(own)).astype(np.float32) * np.float32(settings.negatives / _NOISE)
-            x, y = vectors[own], context[own]
-            guess = 1 / (1 + np.exp(-(x @ y.T).clip(-30, 30)))
-            pull = pairs - (pairs + pairs.sum(axis=1)[:, None] * drawn) * guess
-            _learn(vectors, slopes[0], own, pull @ y, settings.step)
-            _learn(context, slopes[1], own, pull.T @ x, settings.step)
+            near = np.flatnonzero((owner[left] == owner[right]) & (owner[left] >= 0))
+            one, two = places[left[near]], places[right[near]]
+            cells = np.concatenate([one * len(others) + columns[two], two * len(others) + columns[one]])
+            pairs = np.bincount(cells, np.tile(nearness[near], 2), len(own) * len(others))
+            pairs = pairs.astype(np.float32).reshape(len(own), -1)
+            drawn = np.bincount(columns[-_NOISE:], minlength=len(others)).astype(np.float32) * np.float32(settings.negatives / _NOISE)
+            x, y = vectors[own], context[others]
+            odds = x @ y.T
+            np.exp(np.negative(odds.clip(-30, 30, out=odds), out=odds), out=odds)
+            odds += 1
+            pull = pairs.sum(axis=1)[:, None] * drawn
+            pull += pairs
+            pull /= odds
+            np.subtract(pairs, pull, out=pull)
+            _learn(vectors, slopes[0], own, x, pull @ y, settings.step)
+            _learn(context, slopes[1], others, y, pull.T @ x, settings.step)
     return vectors
 
 
@@ -131,6 +143,13 @@ def _group_trainer(settings: SkipGramSettings):
     return train
 
 
+def _add_runs(total: np.ndarray, to: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the total it belongs to; rows of one total stand together."""
+    edges = np.flatnonzero(np.diff(to, prepend=-1, append=-1)).tolist()
+    for first, end in zip(edges, edges[1:]):
+        total[to[first]] += rows[first:end].sum(axis=0, dtype=np.int64)
+
+
 def _group_averager(settings: SkipGramSettings):
     """A function of some words' vectors from all groups: each word that is
     frequent enough, with its mean vector over all its occurrences."""
@@ -144,8 +163,7 @@ def _group_averager(settings: SkipGramSettings):
         order = np.argsort(numbers, kind="stable")
         for first in range(0, len(order), 1 << 13):
             part = order[first:first + (1 << 13)]
-            starts = np.flatnonzero(np.append(True, numbers[part][1:] != numbers[part][:-1]))
-            total[numbers[part[starts]]] += np.add.reduceat(units[part] * n[part, None], starts, axis=0)
+            _add_runs(total, numbers[part], units[part] * n[part, None])
         kept = np.flatnonzero(counts >= settings.min_count)
         return _vector_table(found.dictionary.take(pa.array(kept)), counts[kept],
                              np.rint(total[kept] / counts[kept, None]).astype(np.int32)).drop_columns("n")
@@ -164,22 +182,22 @@ class WordVectors:
         """The rows with the sum of their known words' vectors, divided by the
         number of all their words.  Every slice of the vectors takes one pass."""
         slices = max(1, -(-self.table.count() // SLICE_WORDS))
-        rows = rows.withColumn(out, F.lit(None).cast("array<long>"))
+        sums = F.lit(None).cast("array<long>")
         for number in range(slices):
             part = self.table.where(F.pmod(F.xxhash64("word"), F.lit(slices)) == number).toArrow()
-            rows = rows.withColumn(out, _vector_adder(part, self.size)(tokens, out))
-            if slices > 1:
-                rows = checkpointed(rows)
-        count = F.greatest(F.size(tokens), F.lit(1))
-        return rows.withColumn(out, array_to_vector(F.transform(out, lambda v: v * F.lit(UNIT) / count)))
+            if number == slices - 1:
+                return rows.withColumn(out, array_to_vector(_vector_adder(part, self.size, True)(tokens, sums)))
+            rows = checkpointed(rows.withColumn(out, _vector_adder(part, self.size, False)(tokens, sums)))
+            sums = F.col(out)
 
 
-def _vector_adder(part: pa.Table, size: int):
-    """A function of tokens and sums so far that adds the vectors of ``part``."""
+def _vector_adder(part: pa.Table, size: int, last: bool):
+    """A function of tokens and sums so far that adds the vectors of ``part``;
+    the ``last`` one gives means over all tokens."""
     words = part["word"].combine_chunks()
     vectors = part["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size).astype(np.int32)
 
-    @arrow_udf("array<long>")
+    @arrow_udf("array<double>" if last else "array<long>")
     def add(tokens: pa.Array, sums: pa.Array) -> pa.Array:
         total = np.zeros((len(tokens), size), np.int64)
         known = np.flatnonzero(sums.is_valid().to_numpy(zero_copy_only=False))
@@ -188,10 +206,11 @@ def _vector_adder(part: pa.Table, size: int):
         at = pc.fill_null(pc.index_in(tokens.flatten(), words), -1).to_numpy()
         row = pc.list_parent_indices(tokens).to_numpy()[at >= 0]
         at = at[at >= 0]
-        for first in range(0, len(at), 1 << 14):
-            rows = row[first:first + (1 << 14)]
-            starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            total[rows[starts]] += np.add.reduceat(vectors[at[first:first + (1 << 14)]], starts, axis=0, dtype=np.int64)
+        for first in range(0, len(at), 1 << 12):
+            _add_runs(total, row[first:first + (1 << 12)], vectors[at[first:first + (1 << 12)]])
+        if last:
+            count = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy().clip(min=1)
+            total = total * UNIT / count[:, None]
         edges = pa.array(np.arange(len(tokens) + 1) * size, pa.int32())
         return pa.ListArray.from_arrays(edges, pa.array(total.ravel()))
 

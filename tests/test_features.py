@@ -118,6 +118,19 @@ def test_training_time_and_memory_are_bounded_by_the_tokens_and_the_words():
     assert peak < 4.5 * start.nbytes
 
 
+def test_mean_vectors_take_little_time_per_word(spark):
+    draw = np.random.default_rng(3)
+    words, units = [f"w{i}" for i in range(5_000)], draw.integers(-2 ** 20, 2 ** 20, (5_000, 250), np.int32)
+    tokens = [[words[i] for i in row] for row in draw.integers(0, 5_000, (4_000, 80))]
+    add = wv._vector_adder(wv._vector_table(pa.array(words), np.ones(5_000, int), units), 250, True).func
+    rows, sums = pa.array(tokens), pa.nulls(4_000, pa.list_(pa.int64()))
+    begin = time.process_time()
+    means = add(rows, sums)
+    assert time.process_time() - begin < 0.45
+    expected = units[[int(w[1:]) for w in tokens[7]]].sum(axis=0, dtype=np.int64) * wv.UNIT / 80
+    assert means[7].as_py() == expected.tolist()
+
+
 @pytest.fixture(scope="module")
 def hashed_sf001(spark, sf001):
     return sentiment.hashed_term_counts(spark, sf001).collect()
