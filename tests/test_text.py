@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover
@@ -49,6 +51,23 @@ def test_keep_letters_and_collapse(spark):
     assert r.c == "don't\tstop now é"
 
 
+def test_letters_are_kept_about_as_fast_as_spaces_are_collapsed(spark):
+    df = spark.range(0, 30_000, 1, 4).select(F.concat(F.repeat(F.lit("It's good,  isn't it? "), 40), "id").alias("t")).persist()
+    df.count()
+
+    def least_time(column):
+        times = []
+        for _ in range(3):
+            begin = time.perf_counter()
+            df.agg(F.max(F.length(column))).collect()
+            times.append(time.perf_counter() - begin)
+        return min(times)
+
+    kept, collapsed = least_time(tx.keep_letters("t")), least_time(tx.collapse_spaces("t"))
+    df.unpersist()
+    assert kept < 4 * collapsed
+
+
 def test_lowercase_is_unicode(spark):
     texts = ["ÇÃO Ab", "İstanbul", "ΣΊΣΥΦΟΣ ΟΔΟΣ", "ǅ Ⅻ ẞ", "ＡＢＣ"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
