@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from privlake.operators import features as ft
 from privlake.operators import word_vectors as wv
@@ -90,6 +91,19 @@ def test_word_vectors_do_not_depend_on_partitioning(spark, monkeypatch):
         assert np.allclose(mean, sum((vectors.get(t, 0) for t in tokens), np.zeros(6)) / max(1, len(tokens)), atol=1e-9)
 
 
+def test_copies_of_a_text_are_spread_over_groups_with_a_partition_each(spark):
+    # Made up for the test: one text very often, others once.
+    df = spark.range(4_000).select(F.when(F.col("id") < 3_200, F.array(F.lit("same"), F.lit("text")))
+                                   .otherwise(F.array(F.col("id").cast("string"))).alias("tokens"))
+    dealt = wv._dealt(df.repartition(3), "tokens", 8)
+    found = (dealt.groupBy("group", F.spark_partition_id().alias("part"))
+             .agg(F.count_if(F.size("tokens") == 2).alias("copies"), F.count("tokens").alias("n")).collect())
+    assert len(found) == 8 == len({r.part for r in found}) and sum(r.n for r in found) == 4_000
+    assert {r.copies for r in found} == {400}
+    plan = dealt.groupBy("group").applyInArrow(lambda t: t, dealt.schema)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == dealt._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
 def test_skip_gram_brings_words_of_equal_surroundings_together():
     draw = np.random.default_rng(1)
     # Words 0 and 1 stand among 2 to 5, words 6 and 7 among 8 to 11.
